@@ -18,8 +18,14 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if not isinstance(v, (str, bytes, list, tuple, dict)):
+        try:
+            if pd.isna(v) is True:
+                return None
+        except (TypeError, ValueError):
+            pass
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, pd.Timestamp):
