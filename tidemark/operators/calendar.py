@@ -17,16 +17,21 @@ def anchor_calendar(daily: DataFrame, anchor: str, key: str = "asset"):
     return days.agg(F.sort_array(F.collect_list("date")).alias("days")).scalar()
 
 
-def align_to_anchor(daily: DataFrame, anchor: str, columns, key: str = "asset") -> DataFrame:
+def align_to_anchor(
+    daily: DataFrame, anchor: str, columns, key: str = "asset", keys: DataFrame | None = None
+) -> DataFrame:
     """Every series of ``daily`` on the anchor's dates, NULL where it has no row.
 
     One row per anchor date and series key; dates the anchor lacks are
-    absent and an anchor without rows gives no rows.  The grid is made by
-    exploding the anchor calendar per series, then left-joined on
-    (key, date), so both the grid and the join are spread over all tasks.
+    absent and an anchor without rows gives no rows.  ``keys`` (one column
+    ``key``) names the series to align; by default every series of
+    ``daily``.  The grid is made by exploding the anchor calendar per
+    series, then left-joined on (key, date), so both the grid and the join
+    are spread over all tasks.
     """
     calendar = anchor_calendar(daily, anchor, key)
-    grid = daily.select(key).distinct().select(key, F.explode(calendar).alias("date"))
+    series = keys if keys is not None else daily.select(key).distinct()
+    grid = series.select(key, F.explode(calendar).alias("date"))
     values = daily.select(key, "date", *columns)
     return grid.join(values, [key, "date"], "left")
 
