@@ -89,3 +89,71 @@ def upsert(
     resolved = latest_version(merged, keys, order, value_cols).select(*columns)
     resolved = resolved.checkpoint(eager=True)
     replace_partitions(resolved, path, partition_col, sort_cols)
+
+
+def replace_keys(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    path: str,
+    schema: str,
+    keys,
+    partition_col: str,
+    sort_cols,
+) -> None:
+    """Merge ``new_rows`` so that their keys replace the stored rows with the same keys.
+
+    Used by streaming sinks whose incoming rows are already the latest
+    value of each changed key (a stateful aggregate in update mode).
+    """
+    columns = list(new_rows.columns)
+    merged = new_rows
+    if path_exists(spark, path):
+        stored = read_partitioned(spark, path, schema).select(*columns)
+        touched = new_rows.select(partition_col).distinct()
+        stored = stored.join(touched, partition_col, "left_semi")
+        kept = stored.join(new_rows.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(new_rows)
+    merged = merged.checkpoint(eager=True)
+    replace_partitions(merged, path, partition_col, sort_cols)
+
+
+SNAPSHOT_PREFIX = "v="
+
+
+def _list_snapshots(spark: SparkSession, root: str):
+    jvm = spark.sparkContext._jvm
+    jroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = jroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jroot):
+        return []
+    found = []
+    for status in fs.listStatus(jroot):
+        name = status.getPath().getName()
+        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX) and fs.exists(done):
+            version = int(name[len(SNAPSHOT_PREFIX):].split("-", 1)[0])
+            found.append((version, status.getModificationTime(), status.getPath().toString()))
+    return sorted(found)
+
+
+def latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The newest committed snapshot under ``root`` (empty with ``schema`` if none).
+
+    A snapshot is committed once Spark's writer has written its success
+    marker, so a run stopped mid-write is never read.
+    """
+    snapshots = _list_snapshots(spark, root)
+    if not snapshots:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(snapshots[-1][2])
+
+
+def commit_snapshot(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as snapshot ``version`` into a fresh folder; nothing is overwritten.
+
+    A replayed version gets its own folder; the newest folder of the
+    highest version wins, and replays of a deterministic step are equal.
+    """
+    import uuid
+
+    df.write.parquet(f"{root}/{SNAPSHOT_PREFIX}{version:012d}-{uuid.uuid4().hex[:8]}")
