@@ -165,9 +165,10 @@ def daily_returns(daily: DataFrame) -> DataFrame:
     from tidemark.functions import rate_of_change
 
     w = Window.partitionBy("source", "asset").orderBy("date")
-    return daily.select(
+    with_prev = daily.withColumn("_prev", F.lag("price").over(w))
+    return with_prev.select(
         "source",
         "asset",
         "date",
-        rate_of_change(F.col("price"), F.lag("price").over(w)).alias("rate_of_return"),
+        rate_of_change(F.col("price"), F.col("_prev")).alias("rate_of_return"),
     )

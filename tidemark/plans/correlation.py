@@ -43,11 +43,16 @@ def member_returns(spark: SparkSession, folder: str, universe: str = MATRIX_UNIV
 
 
 def _member_pairs(members: DataFrame, distinct_only: bool) -> DataFrame:
-    """Ordered pairs of members (a != b), or unordered a < b, within one universe."""
-    a = members.select("universe", F.col("asset").alias("asset_a")).distinct()
-    b = members.select("universe", F.col("asset").alias("asset_b")).distinct()
+    """Ordered pairs of members (a != b), or unordered a < b, of one universe.
+
+    A universe is a short configured list, so its members are gathered into
+    one array (a scalar subquery) that each member row explodes: no join.
+    """
+    everyone = members.agg(F.collect_set("asset")).scalar()
+    a = members.select(F.col("asset").alias("asset_a")).distinct()
+    pairs = a.select("asset_a", F.explode(everyone).alias("asset_b"))
     cond = F.col("asset_a") < F.col("asset_b") if distinct_only else F.col("asset_a") != F.col("asset_b")
-    return a.join(b, "universe").where(cond).select("asset_a", "asset_b")
+    return pairs.where(cond)
 
 
 def correlation_long(returns: DataFrame, members: DataFrame, lookbacks=P.LOOKBACKS) -> DataFrame:
