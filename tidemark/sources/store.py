@@ -79,7 +79,8 @@ def upsert(
 
     columns = [c for c in new_rows.columns]
     merged = new_rows
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         stored = read_partitioned(spark, path, schema).select(*columns)
         touched = new_rows.select(partition_col).distinct()
         stored = stored.join(touched, partition_col, "left_semi")
@@ -87,6 +88,8 @@ def upsert(
     order = F.col(version) if isinstance(version, str) else version
     value_cols = [c for c in columns if c not in keys]
     resolved = latest_version(merged, keys, order, value_cols).select(*columns)
+    # Reliable checkpoint: the write below must not read the files it replaces,
+    # and range partitioning samples the rows once more before writing.
     resolved = resolved.checkpoint(eager=True)
     replace_partitions(resolved, path, partition_col, sort_cols)
 
