@@ -38,3 +38,20 @@ def test_matches_sql(spark, name, job, keys, scale):
 def test_stored_jobs_match_sql(spark, name, job, keys):
     folder = data_folder("sf0.01")
     assert_same_rows(job(spark, folder), duckdb_frame(reference_sql(name), folder), keys)
+
+
+def test_comparison_page_is_the_long_table_pivoted(spark):
+    from tidemark.plans.common import universe_list
+
+    folder = data_folder("odd")
+    page = drawdown.comparison_page(spark, folder)
+    major = universe_list(spark, folder, "major")
+    assert page.columns == ["date", *major]
+    long = drawdown.price_comparison(spark, folder).where(f"asset in ({','.join(repr(a) for a in major)})")
+    expected = {(r.date, r.asset): r.price for r in long.collect()}
+    rows = page.collect()
+    assert len(rows) == len({d for d, _ in expected})
+    assert [r.date for r in rows] == sorted(r.date for r in rows)
+    for row in rows:
+        for asset in major:
+            assert row[asset] == expected.get((row.date, asset))

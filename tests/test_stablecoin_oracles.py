@@ -32,3 +32,11 @@ def test_pages_publish_every_view(spark, scratch_dir):
     assert "aurelix-supply-24h-change" in wide.columns
     vol = spark.read.option("header", True).csv(f"{scratch_dir}/vol")
     assert vol.columns[-1] == "date" and all("vol" in c for c in vol.columns[:-1])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_present_member_ratio_matches_sql(spark, scale):
+    folder = data_folder(scale)
+    name = "stablecoin_supply_ratio_present"
+    got = stablecoins.stablecoin_supply_ratio_present(spark, folder)
+    assert_same_rows(got, duckdb_frame(reference_sql(name), folder), ["date"])

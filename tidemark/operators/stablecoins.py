@@ -65,6 +65,29 @@ def basket_ratio(metrics: DataFrame, anchor: str, basket: DataFrame) -> DataFram
     )
 
 
+def present_basket_ratio(metrics: DataFrame, anchor: str, basket: DataFrame) -> DataFrame:
+    """Anchor market cap over the sum of the basket members present on each anchor date.
+
+    Unlike ``basket_ratio`` a missing member does not void the day; the
+    number of members that contributed is reported instead.
+    Columns: date, present_members, total_present_mc, ssr_present.
+    """
+    members = metrics.join(basket, "asset", "left_semi")
+    totals = members.groupBy("date").agg(
+        F.count("market_cap").alias("present_members"), F.sum("market_cap").alias("total_present_mc")
+    )
+    anchor_days = metrics.where(F.col("asset") == F.lit(anchor)).select(
+        "date", F.col("market_cap").alias("_anchor_mc")
+    )
+    joined = anchor_days.join(totals, "date", "left")
+    return joined.select(
+        "date",
+        F.coalesce(F.col("present_members"), F.lit(0).cast("bigint")).alias("present_members"),
+        "total_present_mc",
+        ratio(F.col("_anchor_mc"), F.col("total_present_mc")).alias("ssr_present"),
+    )
+
+
 def total_cap(metrics: DataFrame) -> DataFrame:
     """Sum of non-NULL market caps per date and the number of coins it covers."""
     return metrics.groupBy("date").agg(

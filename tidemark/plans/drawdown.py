@@ -77,7 +77,17 @@ def price_comparison(spark: SparkSession, folder: str, anchor: str = DEFAULT_ANC
     return align_to_anchor(daily, anchor, ["price"]).select("date", "asset", "price")
 
 
-def comparison_page(comparison: DataFrame, assets: list[str]) -> DataFrame:
+def comparison_wide(comparison: DataFrame, assets: list[str]) -> DataFrame:
     """Wide comparison page: one row per anchor date, one price column per asset."""
     wide = comparison.groupBy("date").pivot("asset", assets).agg(F.first("price"))
     return wide.orderBy("date")
+
+
+def comparison_page(spark: SparkSession, folder: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
+    """The comparison page as published: anchor dates by the 'major' coins, raw prices.
+
+    The pivot's column list is the configured universe (driver-side
+    configuration); a member without rows gets a column of NULLs.
+    """
+    assets = universe_list(spark, folder, "major")
+    return comparison_wide(price_comparison(spark, folder, anchor), assets)

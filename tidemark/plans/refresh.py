@@ -25,7 +25,7 @@ def comparison_bundle(spark: SparkSession, folder: str, root: str, as_of: dateti
     """Publish the wide comparison page (anchor calendar by major coin) and its stamp."""
     assets = universe_list(spark, folder, "major")
     long = drawdown.price_comparison(spark, folder)
-    page = drawdown.comparison_page(long, assets)
+    page = drawdown.comparison_wide(long, assets)
     return publish_bundle(spark, {"page": page}, root, as_of)
 
 

@@ -106,6 +106,16 @@ def stablecoin_supply_ratio(spark: SparkSession, folder: str, anchor: str = DEFA
     return S.basket_ratio(metrics, anchor, basket)
 
 
+def stablecoin_supply_ratio_present(
+    spark: SparkSession, folder: str, anchor: str = DEFAULT_ANCHOR
+) -> DataFrame:
+    """Supply ratio over the basket members present each anchor date, with their count."""
+    metrics = stablecoin_metrics(spark, folder, anchor)
+    known = read_table(spark, folder, "assets").select("asset")
+    basket = universe_members(spark, folder, BASKET_UNIVERSE).select("asset").distinct()
+    return S.present_basket_ratio(metrics, anchor, basket.join(known, "asset", "left_semi"))
+
+
 def stablecoin_total_cap(spark: SparkSession, folder: str) -> DataFrame:
     """Total stablecoin market cap per date and how many coins it covers."""
     metrics = stablecoin_metrics(spark, folder)
