@@ -87,14 +87,14 @@ def latest_coin_ticks(spark: SparkSession, folder: str) -> DataFrame:
 def intraday_tick_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Ticks per coin and UTC day, with priced ticks and first and last tick times.
 
-    Versions are resolved per (asset, day, unix_ms) on data hash-partitioned
-    by (asset, day), so the per-day counts need no second shuffle.
+    Versions are resolved per (asset, day, unix_ms), then counted per day.
+    Both steps are plain aggregations, so copies and busy days collapse in
+    map-side partial aggregates before each shuffle.
     """
     use_utc(spark)
     from tidemark.functions import finite, utc_day
 
     ticks = coin_ticks(spark, folder).withColumn("date", utc_day("unix_ms"))
-    ticks = ticks.repartition("asset", "date")
     current = ticks.groupBy("asset", "date", "unix_ms").agg(
         F.max_by(finite("price"), F.col("fetched_at")).alias("price")
     )

@@ -56,11 +56,11 @@ def stock_bar_quarantine(spark: SparkSession, folder: str, out: str | None = Non
 def history_quality_by_asset(spark: SparkSession, folder: str) -> DataFrame:
     """Profile each coin's stored history: repeats, revisions, lateness, gaps in values.
 
-    Rows are hash-partitioned once by (asset, unix_ms); the per-version and
-    per-tick levels aggregate inside those partitions, and only one small
-    row per tick moves on to the per-asset totals.
+    Three plain aggregation levels: per version, per tick, per asset.  Each
+    combines on the map side first, so a large group of exact copies or a
+    hot asset is reduced before it is shuffled.
     """
-    ticks = read_table(spark, folder, "coin_ticks").repartition("asset", "unix_ms")
+    ticks = read_table(spark, folder, "coin_ticks")
     late = F.unix_micros(F.col("fetched_at")) > (F.col("unix_ms") + F.lit(LATE_AFTER_MS)) * F.lit(1000)
     versions = ticks.groupBy("asset", "unix_ms", "fetched_at").agg(
         F.count("*").alias("copies"),
