@@ -92,3 +92,30 @@ def test_fetch_spreads_requests_and_keeps_every_response(spark, scratch_dir):
     assert sorted(r.http_status for r in got) == [200] * 15 + [404] * 5
     ok = {r.asset: r.body for r in got if r.http_status == 200}
     assert ok["c3"] == '{"prices": [[3, 1.0]]}'
+
+
+def test_column_page_reads_each_column_as_a_series(spark, scratch_dir):
+    from tidemark.sources.pages import read_column_page
+
+    # A made-up summary page: row index, coin label, two metric columns.
+    _write(os.path.join(scratch_dir, "page.csv"),
+           ",coin,price,mc\n1,beta,1.5,\n0,alpha,2.0,20.0\n2,gamma,,30.0\n")
+    got = read_column_page(spark, os.path.join(scratch_dir, "page.csv"), "summary", "coin", "")
+    rows = sorted((r.series, r.position, r.label, r.value) for r in got.collect())
+    assert rows == [
+        ("mc", 0, "alpha", 20.0), ("mc", 1, "beta", None), ("mc", 2, "gamma", 30.0),
+        ("price", 0, "alpha", 2.0), ("price", 1, "beta", 1.5), ("price", 2, "gamma", None),
+    ]
+
+
+def test_with_sigma_attaches_whole_series_deviation(spark):
+    from tidemark.operators.rules import with_sigma
+
+    series = spark.createDataFrame(
+        [("p", "s", i, str(i), v) for i, v in enumerate([0.0, 0.0, 0.0, 0.0, 0.0, -6.0])]
+        + [("p", "t", 0, "0", 1.0)],
+        "source string, series string, position int, label string, value double",
+    )
+    got = with_sigma(series).collect()
+    assert {round(r.sigma, 6) for r in got if r.series == "s"} == {2.44949}
+    assert [r.sigma for r in got if r.series == "t"] == [None]

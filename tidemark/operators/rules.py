@@ -108,3 +108,11 @@ def compose_alerts(report: DataFrame, recipients: DataFrame, sender: str, subjec
     return active.where(count > 0).select(
         F.lit(sender).alias("sender"), "recipient", F.lit(subject).alias("subject"), body.alias("body")
     )
+
+
+def with_sigma(series: DataFrame) -> DataFrame:
+    """Attach each series' whole-history sample deviation to every entry (not rolling)."""
+    from pyspark.sql import Window
+
+    whole = Window.partitionBy("source", "series")
+    return series.withColumn("sigma", F.stddev_samp("value").over(whole))

@@ -35,3 +35,44 @@ def read_row_page(spark: SparkSession, path: str, source: str) -> DataFrame:
         F.col(f"`{index}`").alias("series"),
         F.explode(cells).alias("_e"),
     ).select("source", "series", "_e.position", "_e.label", "_e.value")
+
+
+def read_column_page(
+    spark: SparkSession, path: str, source: str, label_column: str, order_column: str | None = None
+) -> DataFrame:
+    """Unpivot a page whose columns are series and whose rows are entries.
+
+    ``label_column`` labels the entries; entries are numbered from zero in
+    the order of ``order_column`` (the page's row index, or a date), ties
+    broken by label.  Every other column becomes one series of doubles.  An
+    empty column name stands for the page's first, unnamed column.
+    """
+    from pyspark.sql import Window
+
+    page = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    if label_column == "":
+        label_column = page.columns[0]
+    if order_column == "":
+        order_column = page.columns[0]
+    order = order_column or label_column
+    series_cols = [c for c in page.columns if c not in (label_column, order_column)]
+    rank_key = F.col(f"`{order}`")
+    if order_column is not None and order_column != label_column:
+        rank_key = F.col(f"`{order}`").try_cast("bigint")
+    cells = F.array(
+        *[
+            F.struct(F.lit(c).alias("series"), F.col(f"`{c}`").try_cast("double").alias("value"))
+            for c in series_cols
+        ]
+    )
+    rows = page.select(
+        F.col(f"`{label_column}`").alias("label"), rank_key.alias("_order"), F.explode(cells).alias("_c")
+    )
+    w = Window.partitionBy("_c.series").orderBy("_order", "label")
+    return rows.select(
+        F.lit(source).alias("source"),
+        F.col("_c.series").alias("series"),
+        (F.row_number().over(w) - 1).cast("int").alias("position"),
+        "label",
+        F.col("_c.value").alias("value"),
+    )
