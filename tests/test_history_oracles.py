@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import drawdown, history, reference_sql
+from tidemark.plans import drawdown, history, result_sql
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -27,7 +27,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, name, job, keys, scale):
     folder = data_folder(scale)
-    assert_same_rows(job(spark, folder), duckdb_frame(reference_sql(name), folder), keys)
+    assert_same_rows(job(spark, folder), duckdb_frame(result_sql(name), folder), keys)
 
 
 @pytest.mark.parametrize("name,job,keys", [
@@ -37,7 +37,7 @@ def test_matches_sql(spark, name, job, keys, scale):
 ])
 def test_stored_jobs_match_sql(spark, name, job, keys):
     folder = data_folder("sf0.01")
-    assert_same_rows(job(spark, folder), duckdb_frame(reference_sql(name), folder), keys)
+    assert_same_rows(job(spark, folder), duckdb_frame(result_sql(name), folder), keys)
 
 
 def test_comparison_page_is_the_long_table_pivoted(spark):

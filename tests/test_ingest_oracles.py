@@ -4,7 +4,7 @@ from urllib.parse import quote
 
 import pytest
 
-from tidemark.plans import ingest, reference_sql
+from tidemark.plans import ingest, result_sql
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -24,7 +24,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, name, job, keys, scale):
     folder = data_folder(scale)
-    assert_same_rows(job(spark, folder), duckdb_frame(reference_sql(name), folder), keys)
+    assert_same_rows(job(spark, folder), duckdb_frame(result_sql(name), folder), keys)
 
 
 def test_fetch_requests_encode_every_reserved_byte(spark):

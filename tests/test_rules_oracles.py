@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import anomalies, reference_sql, returns
+from tidemark.plans import anomalies, result_sql, returns
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -19,7 +19,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, name, job, keys, scale):
     folder = data_folder(scale)
-    assert_same_rows(job(spark, folder), duckdb_frame(reference_sql(name), folder), keys)
+    assert_same_rows(job(spark, folder), duckdb_frame(result_sql(name), folder), keys)
 
 
 def test_published_drawdown_page_reads_back(spark, scratch_dir):
@@ -28,7 +28,7 @@ def test_published_drawdown_page_reads_back(spark, scratch_dir):
     folder = data_folder("sf0.01")
     ath_drawdown(spark, folder, out=scratch_dir)
     got = anomalies.read_page_series(spark, f"{scratch_dir}/page", "drawdown")
-    assert_same_rows(got, duckdb_frame(reference_sql("page_series"), folder), ["series", "label"])
+    assert_same_rows(got, duckdb_frame(result_sql("page_series"), folder), ["series", "label"])
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

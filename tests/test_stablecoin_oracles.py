@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import reference_sql, stablecoins
+from tidemark.plans import result_sql, stablecoins
 from tests.conftest import data_folder
 from tests.oracle import assert_same_rows, duckdb_frame
 
@@ -20,7 +20,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,keys", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, name, job, keys, scale):
     folder = data_folder(scale)
-    assert_same_rows(job(spark, folder), duckdb_frame(reference_sql(name), folder), keys)
+    assert_same_rows(job(spark, folder), duckdb_frame(result_sql(name), folder), keys)
 
 
 def test_pages_publish_every_view(spark, scratch_dir):
@@ -39,4 +39,4 @@ def test_present_member_ratio_matches_sql(spark, scale):
     folder = data_folder(scale)
     name = "stablecoin_supply_ratio_present"
     got = stablecoins.stablecoin_supply_ratio_present(spark, folder)
-    assert_same_rows(got, duckdb_frame(reference_sql(name), folder), ["date"])
+    assert_same_rows(got, duckdb_frame(result_sql(name), folder), ["date"])

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from tidemark.plans import reference_sql
+from tidemark.plans import result_sql
 from tidemark.streaming import payloads as SP
 from tidemark.streaming import ticks as ST
 from tests.conftest import data_folder
@@ -58,10 +58,10 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir, name, job, table,
     for p in parts[PARTS // 2:]:
         os.link(p, os.path.join(incoming, os.path.basename(p)))
     got = job(spark, incoming, out=out, pattern="part-*.parquet", max_files_per_trigger=2)
-    assert_same_rows(got, duckdb_frame(reference_sql(name), folder), keys)
+    assert_same_rows(got, duckdb_frame(result_sql(name), folder), keys)
 
 
 @pytest.mark.parametrize("name,job,table,keys", CASES[:1], ids=["stream_latest_ticks"])
 def test_registered_stream_reads_the_table_file(spark, name, job, table, keys):
     folder = data_folder("sf0.001")
-    assert_same_rows(job(spark, folder), duckdb_frame(reference_sql(name), folder), keys)
+    assert_same_rows(job(spark, folder), duckdb_frame(result_sql(name), folder), keys)
