@@ -67,3 +67,27 @@ def ensure_dir(path: str) -> None:
     """Create a local folder; remote folders are created by Spark's writers."""
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def recommended_conf(executor_cores_total: int = 8) -> dict[str, str]:
+    """Settings the jobs are designed for, to apply when building a cluster session.
+
+    AQE re-plans joins at run time (broadcast only when the measured side is
+    small), splits skewed shuffle partitions and coalesces small ones;
+    partitions aim at a few hundred megabytes; streaming state lives in
+    RocksDB so per-key state can exceed executor memory.
+    """
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.shuffle.partitions": str(max(8, 4 * executor_cores_total)),
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.ui.enabled": "false",
+    }
