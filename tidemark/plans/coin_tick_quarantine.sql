@@ -5,7 +5,7 @@ WITH flagged AS (
         CASE WHEN isnan(market_cap) OR isinf(market_cap) OR market_cap < 0 THEN 'bad_market_cap' END,
         CASE WHEN isnan(volume) OR isinf(volume) OR volume < 0 THEN 'bad_volume' END,
         CASE WHEN utc IS DISTINCT FROM strftime(make_timestamp(unix_ms * 1000), '%Y-%m-%d %H:%M:%S') THEN 'utc_mismatch' END,
-        CASE WHEN make_timestamp(unix_ms * 1000) > CAST(fetched_at AS TIMESTAMP) OR unix_ms < 1230768000000 THEN 'bad_time' END
+        CASE WHEN make_timestamp(unix_ms * 1000) > timezone('UTC', fetched_at) OR unix_ms < 1230768000000 THEN 'bad_time' END
     ], lambda x: x IS NOT NULL)) AS reason
     FROM coin_ticks
 )

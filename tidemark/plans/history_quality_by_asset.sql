@@ -9,7 +9,7 @@ WITH rows AS (
 )
 SELECT r.asset, count(*) AS raw_rows, count(DISTINCT unix_ms) AS ticks,
        count(*) - any_value(d.n) AS exact_repeats, any_value(v.revised_ticks) AS revised_ticks,
-       count(*) FILTER (WHERE CAST(fetched_at AS TIMESTAMP) > make_timestamp(unix_ms * 1000) + INTERVAL 48 HOURS) AS late_rows,
+       count(*) FILTER (WHERE timezone('UTC', fetched_at) > make_timestamp(unix_ms * 1000) + INTERVAL 48 HOURS) AS late_rows,
        count(*) FILTER (WHERE price IS NULL OR isnan(price)) AS null_price,
        count(*) FILTER (WHERE volume = 0) AS zero_volume,
        count(DISTINCT day) AS days, min(day) AS first_day, max(day) AS last_day
