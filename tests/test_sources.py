@@ -119,3 +119,41 @@ def test_with_sigma_attaches_whole_series_deviation(spark):
     got = with_sigma(series).collect()
     assert {round(r.sigma, 6) for r in got if r.series == "s"} == {2.44949}
     assert [r.sigma for r in got if r.series == "t"] == [None]
+
+
+def test_ingest_replaces_good_assets_and_keeps_rejected_ones(spark, scratch_dir):
+    import datetime as dt
+    import json
+
+    from tidemark.plans.ingest import ingest_coin_payloads
+
+    def body(points):
+        arr = [[ms, v] for ms, v in points]
+        return json.dumps({"prices": arr, "market_caps": arr, "total_volumes": arr})
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Invented payloads: "good" has two requests (the later wins); "bad" ends with an error.
+    first = [
+        (1, "good", t0, 200, body([(1656633600000, 1.0)])),
+        (2, "bad", t0, 200, body([(1656633600000, 5.0)])),
+    ]
+    folder = os.path.join(scratch_dir, "in1")
+    spark.createDataFrame(first, "fetch_id long, asset string, requested_at timestamp, http_status int, body string") \
+        .write.parquet(os.path.join(folder, "coin_payloads.parquet"))
+    out = os.path.join(scratch_dir, "out")
+    ingest_coin_payloads(spark, folder, out=out)
+    later = first + [
+        (3, "good", t0 + dt.timedelta(days=1), 200, body([(1656720000000, 2.0)])),
+        (4, "bad", t0 + dt.timedelta(days=1), 429, '{"error": "rate limited"}'),
+    ]
+    folder2 = os.path.join(scratch_dir, "in2")
+    spark.createDataFrame(later, "fetch_id long, asset string, requested_at timestamp, http_status int, body string") \
+        .write.parquet(os.path.join(folder2, "coin_payloads.parquet"))
+    for _ in range(2):  # a rerun must give the same store
+        got = ingest_coin_payloads(spark, folder2, out=out)
+        assert [(r.asset, r.unix_ms, r.price) for r in got.collect()] == [("good", 1656720000000, 2.0)]
+        stored = spark.read.parquet(os.path.join(out, "history"))
+        assert sorted((r.asset, r.unix_ms, r.price) for r in stored.collect()) == [
+            ("bad", 1656633600000, 5.0), ("good", 1656720000000, 2.0)]
+    rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
+    assert [(r.asset, r.fetch_id, r.reason) for r in rejected] == [("bad", 4, "http_error")]

@@ -61,6 +61,21 @@ def stock_payload_records(spark: SparkSession, folder: str) -> DataFrame:
     return P.stock_records(_stock_payloads(spark, folder)).drop("requested_at")
 
 
+def _classified_latest(payloads: DataFrame, key: str, feed: str) -> DataFrame:
+    """Each key's latest request with ``_good`` and its rejection ``reason``.
+
+    Checkpointed once, so the quarantine, the parse and the list of ingested
+    keys all read the same classified rows instead of rescanning payloads.
+    """
+    latest = P.latest_request(payloads, key)
+    good = P.is_good(F.col("http_status"), F.col("body"), feed)
+    reason = P.rejection_reason(F.col("http_status"), F.col("body"), feed)
+    classified = latest.withColumns(
+        {"_good": good, "reason": F.when(~good, F.coalesce(reason, F.lit("missing_data")))}
+    )
+    return classified.checkpoint(eager=True)
+
+
 def _quarantine(rejected: DataFrame, key: str, path: str) -> None:
     rejected.select(key, "fetch_id", "http_status", "reason").write.mode("overwrite").parquet(path)
 
@@ -75,11 +90,9 @@ def ingest_coin_payloads(spark: SparkSession, folder: str, out: str | None = Non
     """
     use_utc(spark)
     root = out or run_dir(spark, "coin_ingest")
-    latest = P.latest_request(_coin_payloads(spark, folder), "asset")
-    reason = P.rejection_reason(F.col("http_status"), F.col("body"), "coin")
-    good = P.is_good(F.col("http_status"), F.col("body"), "coin")
-    _quarantine(latest.where(~good).withColumn("reason", F.coalesce(reason, F.lit("missing_data"))),
-                "asset", f"{root}/rejected")
+    latest = _classified_latest(_coin_payloads(spark, folder), "asset", "coin")
+    good = F.col("_good")
+    _quarantine(latest.where(~good), "asset", f"{root}/rejected")
     rows = P.coin_rows(P.coin_points(latest.where(good)))
     history = rows.select(
         "asset", "unix_ms", "price", "market_cap", "volume", utc_text("unix_ms").alias("utc")
@@ -101,11 +114,9 @@ def ingest_stock_payloads(spark: SparkSession, folder: str, out: str | None = No
     Returns ``symbol, seq, date, close, row_index`` of the ingested symbols.
     """
     root = out or run_dir(spark, "stock_ingest")
-    latest = P.latest_request(_stock_payloads(spark, folder), "symbol")
-    reason = P.rejection_reason(F.col("http_status"), F.col("body"), "stock")
-    good = P.is_good(F.col("http_status"), F.col("body"), "stock")
-    _quarantine(latest.where(~good).withColumn("reason", F.coalesce(reason, F.lit("missing_data"))),
-                "symbol", f"{root}/rejected")
+    latest = _classified_latest(_stock_payloads(spark, folder), "symbol", "stock")
+    good = F.col("_good")
+    _quarantine(latest.where(~good), "symbol", f"{root}/rejected")
     records = P.stock_records(latest.where(good)).withColumn("date", parse_day("date"))
     w = Window.partitionBy("symbol").orderBy(F.col("date").asc_nulls_last(), F.col("seq"))
     ordered = records.withColumn("row_index", (F.row_number().over(w) - 1).cast("int"))
