@@ -4,8 +4,9 @@ Stored histories hold every version ever fetched: exact copies, revisions
 with a later ``fetched_at`` and late arrivals.  These operators pick one
 version per key with ``max_by``/``min_by`` aggregates instead of windows, so
 Spark combines partial results on the map side before the shuffle and a hot
-asset never lands whole in one task: the shuffle key is always (asset, time)
-or (asset, day), never the asset alone.
+asset never lands whole in one task.  Keys are (asset, time) or (asset, day);
+where the key is the asset alone (latest tick), each map task has already
+reduced its rows to one per asset before anything is shuffled.
 """
 
 from __future__ import annotations

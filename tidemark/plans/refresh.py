@@ -6,6 +6,12 @@ bundle — drawdown, comparison, correlation, stablecoins — and finally the
 anomaly report, which reads the pages' series.  Every bundle writes its
 refresh stamp only after all its pages, so a reader that sees a stamp sees a
 complete bundle.
+
+The daily tables that several bundles derive from the raw ticks (daily
+first ticks, daily returns, stablecoin metrics) are persisted for the run:
+Spark's cache manager matches the identical sub-plans of the later jobs to
+them, so the tick table is reduced once instead of once per bundle.  A lost
+cached block is recomputed from its lineage.
 """
 
 from __future__ import annotations
@@ -30,11 +36,40 @@ def comparison_bundle(spark: SparkSession, folder: str, root: str, as_of: dateti
 
 
 def dashboard_refresh(
-    spark: SparkSession, folder: str, out: str | None = None, as_of: datetime | None = None
+    spark: SparkSession, folder: str, out: str | None = None, as_of: datetime | None = None,
+    share_daily: bool = True,
 ) -> DataFrame:
-    """Run every step of a refresh and return the manifest ``step, page, path``."""
+    """Run every step of a refresh and return the manifest ``step, page, path``.
+
+    With ``share_daily`` the daily tables shared by several bundles are
+    persisted for the run (see the module notes).
+    """
+    from pyspark import StorageLevel
+
     root = out or run_dir(spark, "dashboard")
     manifests = []
+    shared = [
+        history.coin_daily_prices(spark, folder),
+        history.daily_returns(spark, folder),
+        stablecoins.stablecoin_metrics(spark, folder),
+    ]
+    if not share_daily:
+        shared = []
+    for table in shared:
+        table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _publish_all(spark, folder, root, as_of, manifests)
+    finally:
+        for table in shared:
+            table.unpersist()
+    manifest = manifests[0]
+    for m in manifests[1:]:
+        manifest = manifest.unionByName(m)
+    return manifest.select("step", "page", "path")
+
+
+def _publish_all(spark: SparkSession, folder: str, root: str, as_of, manifests: list) -> None:
+    """Every refresh step in order; appends each step's manifest rows to ``manifests``."""
 
     def record(step: str, manifest: DataFrame) -> None:
         manifests.append(manifest.withColumn("step", F.lit(step)))
@@ -64,8 +99,3 @@ def dashboard_refresh(
     record("anomalies", spark.createDataFrame(
         [("report", f"{root}/anomalies/report"), ("last_updated", f"{root}/anomalies/last_updated")],
         "page string, path string"))
-
-    manifest = manifests[0]
-    for m in manifests[1:]:
-        manifest = manifest.unionByName(m)
-    return manifest.select("step", "page", "path")
