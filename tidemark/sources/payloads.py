@@ -27,8 +27,12 @@ ERROR_KEYS = ("error", "Error Message")
 
 
 def is_json(body: Column) -> Column:
-    """True when the body is valid JSON of any kind."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the body is valid JSON of any kind.
+
+    Objects, the usual case, are validated by the streaming key reader,
+    which has no size limit; other JSON values by the variant parser.
+    """
+    return object_keys(body).isNotNull() | F.try_parse_json(body).isNotNull()
 
 
 def object_keys(body: Column) -> Column:
