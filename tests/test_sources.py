@@ -3,7 +3,6 @@
 import os
 from urllib.parse import quote
 
-from pyspark.sql import functions as F
 
 from tidemark.sources import history_files as HF
 from tidemark.sources import store
