@@ -44,7 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_KEY} is not set; point it at a folder shared by all executors"
             )
         folder = tempfile.mkdtemp(prefix="tidemark-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
+        try:
+            spark.conf.set(CHECKPOINT_KEY, folder)
+        except Exception:  # some sessions refuse core options at run time
+            pass
     if not spark.sparkContext._jsc.getCheckpointDir().isPresent():
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -75,7 +78,9 @@ def recommended_conf(executor_cores_total: int = 8) -> dict[str, str]:
     AQE re-plans joins at run time (broadcast only when the measured side is
     small), splits skewed shuffle partitions and coalesces small ones;
     partitions aim at a few hundred megabytes; streaming state lives in
-    RocksDB so per-key state can exceed executor memory.
+    RocksDB so per-key state can exceed executor memory; checkpoint files
+    that merges write before overwriting are removed by Spark once nothing
+    references them.
     """
     return {
         "spark.sql.session.timeZone": "UTC",
@@ -89,5 +94,6 @@ def recommended_conf(executor_cores_total: int = 8) -> dict[str, str]:
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
     }
