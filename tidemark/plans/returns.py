@@ -15,15 +15,17 @@ QUANTILES = {"q01": 0.01, "q05": 0.05, "q50": 0.5, "q95": 0.95, "q99": 0.99}
 def return_volatility(spark: SparkSession, folder: str, lookbacks=VOLATILITY_LOOKBACKS) -> DataFrame:
     """Mean and sample deviation of each series' latest L observed returns.
 
-    Observed returns are ranked newest first within each series; a literal
-    bound on the rank trims every series to its latest max(L) rows before
-    the per-lookback aggregates, which share the rank's partitioning.
+    Observed returns are ranked newest first within each series (missing
+    ones after them); a literal bound on the rank trims every series to its
+    latest max(L) rows before the per-lookback aggregates, which reuse the
+    rank's partitioning, so the whole job shuffles once by series.
     Series without any observed return get rows with observations 0.
     """
     lookbacks = sorted(set(int(l) for l in lookbacks))
     returns = daily_returns(spark, folder)
     observed = F.col("rate_of_return").isNotNull()
-    w = Window.partitionBy("source", "asset", observed).orderBy(F.col("date").desc())
+    # Observed returns rank first, newest first; missing ones rank after them.
+    w = Window.partitionBy("source", "asset").orderBy(observed.desc(), F.col("date").desc())
     ranked = returns.withColumn("_rn", F.row_number().over(w)).where(
         F.col("_rn") <= F.lit(lookbacks[-1])
     )
