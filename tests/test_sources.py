@@ -36,6 +36,7 @@ def test_coin_files_bind_by_header_and_reject_mismatches(spark, scratch_dir):
 
 
 def test_stock_files_of_two_layouts(spark, scratch_dir):
+    # Made-up symbols and bars, written in the two column orders.
     layouts = [["date", "close", "open", "high", "low", "adj_close", "volume"],
                ["close", "date", "volume", "adj_close", "low", "high", "open"]]
     expected = []
@@ -55,6 +56,7 @@ def test_stock_files_of_two_layouts(spark, scratch_dir):
 
 
 def test_writing_a_subset_replaces_only_those_assets(spark, scratch_dir):
+    # Made-up history rows.
     schema = "asset string, unix_ms bigint, price double, market_cap double, volume double, utc string"
     first = spark.createDataFrame(
         [("a", 1, 1.0, None, 1.0, "t1"), ("a", 2, 2.0, 2.0, 2.0, "t2"), ("b", 1, 5.0, 5.0, 5.0, "t1")], schema
@@ -80,6 +82,7 @@ def test_upsert_keeps_latest_version_per_key(spark, scratch_dir):
 
 
 def test_fetch_spreads_requests_and_keeps_every_response(spark, scratch_dir):
+    # Made-up URLs and archived bodies; no network is used.
     transport = DirectoryTransport(scratch_dir)
     urls = [f"https://api.test/coins/c{i}" for i in range(20)]
     for i, url in enumerate(urls[:15]):
