@@ -1,8 +1,8 @@
 """Command-line runner: ``python -m tidemark <job> <folder> [--show N] [--save PATH]``.
 
 Runs one job on the tables in ``folder`` with the current Spark
-configuration (``spark-submit`` settings apply) and prints or stores its
-result.  ``python -m tidemark --list`` names the jobs.
+configuration (``spark-submit`` settings apply, the web UI stays off) and
+prints or stores its result.  ``python -m tidemark --list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -97,7 +97,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job and a folder (see --list)")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tidemark-{args.job}").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     result = JOBS[args.job](spark, args.folder)
     if args.save:
         result.write.mode("overwrite").parquet(args.save)
