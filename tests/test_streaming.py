@@ -65,3 +65,13 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir, name, job, table,
 def test_registered_stream_reads_the_table_file(spark, name, job, table, keys):
     folder = data_folder("sf0.001")
     assert_same_rows(job(spark, folder), duckdb_frame(result_sql(name), folder), keys)
+
+
+def test_streams_without_files_give_empty_tables(spark, scratch_dir):
+    import os
+
+    empty = os.path.join(scratch_dir, "empty")
+    os.makedirs(empty)
+    for _, job, _, _ in CASES:
+        got = job(spark, empty, out=os.path.join(scratch_dir, job.__name__), pattern="part-*.parquet")
+        assert got.count() == 0

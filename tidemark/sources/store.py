@@ -160,3 +160,10 @@ def commit_snapshot(df: DataFrame, root: str, version: int) -> None:
     import uuid
 
     df.write.parquet(f"{root}/{SNAPSHOT_PREFIX}{version:012d}-{uuid.uuid4().hex[:8]}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The partitioned table at ``path``, or an empty table if nothing was written yet."""
+    if path_exists(spark, path):
+        return read_partitioned(spark, path, schema)
+    return spark.createDataFrame([], schema)

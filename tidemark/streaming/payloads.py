@@ -44,8 +44,6 @@ def stream_coin_payload_ingest(
                      "asset", ["unix_ms"])
 
     run_until_caught_up(payloads, sink, f"{root}/checkpoint", mode="append")
-    if not store.path_exists(spark, history):
-        return spark.createDataFrame([], COIN_UPSERT_SCHEMA).drop("requested_at")
-    return store.read_partitioned(spark, history, COIN_UPSERT_SCHEMA).select(
+    return store.read_or_empty(spark, history, COIN_UPSERT_SCHEMA).select(
         "asset", "unix_ms", "price", "market_cap", "volume", "fetch_id"
     )

@@ -111,7 +111,7 @@ def stream_latest_ticks(
         store.replace_keys(spark, rows, path, LATEST_SCHEMA, ["asset"], "asset", ["unix_ms"])
 
     run_until_caught_up(latest, sink, f"{root}/checkpoint")
-    return store.read_partitioned(spark, path, LATEST_SCHEMA).select(
+    return store.read_or_empty(spark, path, LATEST_SCHEMA).select(
         "asset", "unix_ms", "price", "market_cap", "volume", "utc"
     )
 
@@ -131,7 +131,7 @@ def stream_daily_first_ticks(
         store.replace_keys(spark, rows, path, DAILY_SCHEMA, ["asset", "date"], "asset", ["date"])
 
     run_until_caught_up(daily_first_tick_stream(ticks), sink, f"{root}/checkpoint")
-    return store.read_partitioned(spark, path, DAILY_SCHEMA).select(
+    return store.read_or_empty(spark, path, DAILY_SCHEMA).select(
         "asset", "date", "unix_ms", "price", "market_cap", "volume"
     )
 
@@ -169,7 +169,7 @@ def stream_drawdown_monitor(
         store.replace_keys(spark, summary, monitor_path, MONITOR_SCHEMA, ["asset"], "asset", [])
 
     run_until_caught_up(daily_first_tick_stream(ticks), sink, f"{root}/checkpoint")
-    return store.read_partitioned(spark, monitor_path, MONITOR_SCHEMA).select(
+    return store.read_or_empty(spark, monitor_path, MONITOR_SCHEMA).select(
         "asset", "current_price", "ath_price", "percent_drawdown", "breached"
     )
 
@@ -227,6 +227,6 @@ def stream_stock_history(
         store.replace_keys(spark, rows, path, STOCK_SCHEMA, ["symbol", "date"], "symbol", ["date"])
 
     run_until_caught_up(current, sink, f"{root}/checkpoint")
-    return store.read_partitioned(spark, path, STOCK_SCHEMA).select(
+    return store.read_or_empty(spark, path, STOCK_SCHEMA).select(
         "symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "change_percent", "fetched_at"
     )
