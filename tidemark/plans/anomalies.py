@@ -35,10 +35,15 @@ ALERT_TAGLINE = "Happy hunting!"
 
 
 def _indexed_members(spark: SparkSession, folder: str, universe: str) -> DataFrame:
-    """Universe members with a zero-based index in position order (small, fixed table)."""
-    members = universe_members(spark, folder, universe)
-    w = Window.orderBy("position", "asset")
-    return members.select("asset", (F.row_number().over(w) - 1).cast("int").alias("position"))
+    """Universe members with their zero-based index in position order.
+
+    A universe is a short configured list (driver-side configuration, like
+    a page's column list); its distinct (position, asset) rows are numbered
+    there.
+    """
+    rows = universe_members(spark, folder, universe).orderBy("position", "asset").collect()
+    indexed = [(row.asset, i) for i, row in enumerate(rows)]
+    return spark.createDataFrame(indexed, "asset string, position int")
 
 
 def _columns_as_series(table: DataFrame, members: DataFrame, source: str, columns) -> DataFrame:
