@@ -59,6 +59,12 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir, name, job, table,
         os.link(p, os.path.join(incoming, os.path.basename(p)))
     got = job(spark, incoming, out=out, pattern="part-*.parquet", max_files_per_trigger=2)
     assert_same_rows(got, duckdb_frame(result_sql(name), folder), keys)
+    # Each run removes the staging folders and superseded snapshots it made.
+    staging = os.path.join(out, "staging")
+    assert not os.path.isdir(staging) or not [d for d in os.listdir(staging) if d.startswith("batch=")]
+    events = os.path.join(out, "events")
+    if os.path.isdir(events):
+        assert len([d for d in os.listdir(events) if d.startswith("v=")]) <= 2
 
 
 @pytest.mark.parametrize("name,job,table,keys", CASES[:1], ids=["stream_latest_ticks"])

@@ -151,15 +151,29 @@ def latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(snapshots[-1][2])
 
 
-def commit_snapshot(df: DataFrame, root: str, version: int) -> None:
-    """Write ``df`` as snapshot ``version`` into a fresh folder; nothing is overwritten.
+def commit_snapshot(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as snapshot ``version`` into a fresh folder and return its path.
 
-    A replayed version gets its own folder; the newest folder of the
-    highest version wins, and replays of a deterministic step are equal.
+    Nothing is overwritten: a replayed version gets its own folder; the
+    newest folder of the highest version wins, and replays of a
+    deterministic step are equal.
     """
     import uuid
 
-    df.write.parquet(f"{root}/{SNAPSHOT_PREFIX}{version:012d}-{uuid.uuid4().hex[:8]}")
+    path = f"{root}/{SNAPSHOT_PREFIX}{version:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run.
+
+    Only for paths the job made itself (staging folders, superseded
+    snapshots); never for paths that came from arguments or settings.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tidemark.plans.ingest import COIN_UPSERT_SCHEMA, coin_upsert_rows, request_
 from tidemark.session import run_dir, use_utc
 from tidemark.sources import payloads as P
 from tidemark.sources import store
-from tidemark.streaming.ticks import run_until_caught_up, stage, table_stream
+from tidemark.streaming.ticks import Staged, run_until_caught_up, table_stream
 
 QUARANTINE_SCHEMA = "asset string, fetch_id bigint, http_status int, reason string"
 
@@ -34,14 +34,16 @@ def stream_coin_payload_ingest(
     history, quarantine = f"{root}/history", f"{root}/quarantine"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = stage(batch, root, batch_id)
-        good = P.is_good(F.col("http_status"), F.col("body"), "coin")
-        reason = F.coalesce(P.rejection_reason(F.col("http_status"), F.col("body"), "coin"), F.lit("missing_data"))
-        rejected = batch.where(~good).select("asset", "fetch_id", "http_status", reason.alias("reason"))
-        store.replace_keys(spark, rejected, quarantine, QUARANTINE_SCHEMA, ["fetch_id"], "asset", ["fetch_id"])
-        rows = coin_upsert_rows(batch)
-        store.upsert(spark, rows, history, COIN_UPSERT_SCHEMA, ["asset", "unix_ms"], request_version(),
-                     "asset", ["unix_ms"])
+        with Staged(batch, root, batch_id) as staged:
+            good = P.is_good(F.col("http_status"), F.col("body"), "coin")
+            reason = F.coalesce(
+                P.rejection_reason(F.col("http_status"), F.col("body"), "coin"), F.lit("missing_data")
+            )
+            rejected = staged.where(~good).select("asset", "fetch_id", "http_status", reason.alias("reason"))
+            store.replace_keys(spark, rejected, quarantine, QUARANTINE_SCHEMA, ["fetch_id"], "asset", ["fetch_id"])
+            rows = coin_upsert_rows(staged)
+            store.upsert(spark, rows, history, COIN_UPSERT_SCHEMA, ["asset", "unix_ms"], request_version(),
+                         "asset", ["unix_ms"])
 
     run_until_caught_up(payloads, sink, f"{root}/checkpoint", mode="append")
     return store.read_or_empty(spark, history, COIN_UPSERT_SCHEMA).select(

@@ -61,18 +61,29 @@ def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, mode: str = "u
     query.awaitTermination()
 
 
-def stage(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch once to its own staging folder and return the written rows.
+class Staged:
+    """A micro-batch written once to its own staging folder.
 
-    Later steps (merges, checkpoints, several reads) then plan over plain
-    files instead of re-planning the stateful streaming batch.  Each
-    attempt gets a fresh folder, so a replayed batch never overwrites one.
+    Later steps (merges, checkpoints, several reads) plan over plain files
+    instead of re-planning the stateful streaming batch.  Each attempt gets
+    a fresh folder, so a replayed batch never overwrites one; the folder is
+    removed by the same run once the batch's merges are done.
     """
-    import uuid
 
-    path = f"{root}/staging/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    batch.write.parquet(path)
-    return batch.sparkSession.read.parquet(path)
+    def __init__(self, batch: DataFrame, root: str, batch_id: int):
+        import uuid
+
+        self.path = f"{root}/staging/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(self.path)
+        self.spark = batch.sparkSession
+        self.rows = self.spark.read.parquet(self.path)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *exc) -> None:
+        if exc[0] is None:
+            store.remove_own(self.spark, self.path)
 
 
 def _first_tick_order():
@@ -107,8 +118,8 @@ def stream_latest_ticks(
     path = f"{root}/latest"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = stage(batch, root, batch_id)
-        store.replace_keys(spark, rows, path, LATEST_SCHEMA, ["asset"], "asset", ["unix_ms"])
+        with Staged(batch, root, batch_id) as rows:
+            store.replace_keys(spark, rows, path, LATEST_SCHEMA, ["asset"], "asset", ["unix_ms"])
 
     run_until_caught_up(latest, sink, f"{root}/checkpoint")
     return store.read_or_empty(spark, path, LATEST_SCHEMA).select(
@@ -127,8 +138,8 @@ def stream_daily_first_ticks(
     path = f"{root}/daily"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = stage(batch, root, batch_id)
-        store.replace_keys(spark, rows, path, DAILY_SCHEMA, ["asset", "date"], "asset", ["date"])
+        with Staged(batch, root, batch_id) as rows:
+            store.replace_keys(spark, rows, path, DAILY_SCHEMA, ["asset", "date"], "asset", ["date"])
 
     run_until_caught_up(daily_first_tick_stream(ticks), sink, f"{root}/checkpoint")
     return store.read_or_empty(spark, path, DAILY_SCHEMA).select(
@@ -161,12 +172,13 @@ def stream_drawdown_monitor(
     daily_path, monitor_path = f"{root}/daily", f"{root}/monitor"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _, daily = _touched_daily(spark, stage(batch, root, batch_id), daily_path)
-        summary = D.current_drawdown(daily.select("asset", "date", "price"))
-        summary = summary.withColumn(
-            "breached", F.coalesce(F.col("percent_drawdown") > F.lit(threshold), F.lit(False))
-        ).select("asset", "current_price", "ath_price", "percent_drawdown", "breached")
-        store.replace_keys(spark, summary, monitor_path, MONITOR_SCHEMA, ["asset"], "asset", [])
+        with Staged(batch, root, batch_id) as rows:
+            _, daily = _touched_daily(spark, rows, daily_path)
+            summary = D.current_drawdown(daily.select("asset", "date", "price"))
+            summary = summary.withColumn(
+                "breached", F.coalesce(F.col("percent_drawdown") > F.lit(threshold), F.lit(False))
+            ).select("asset", "current_price", "ath_price", "percent_drawdown", "breached")
+            store.replace_keys(spark, summary, monitor_path, MONITOR_SCHEMA, ["asset"], "asset", [])
 
     run_until_caught_up(daily_first_tick_stream(ticks), sink, f"{root}/checkpoint")
     return store.read_or_empty(spark, monitor_path, MONITOR_SCHEMA).select(
@@ -189,13 +201,19 @@ def stream_drawdown_crossings(
     ticks = table_stream(spark, folder, "coin_ticks", pattern, max_files_per_trigger)
     daily_path, events_root = f"{root}/daily", f"{root}/events"
 
+    made: list[str] = []
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched, daily = _touched_daily(spark, stage(batch, root, batch_id), daily_path)
-        curve = D.drawdown_curve(daily.select("asset", "date", "price"))
-        fresh = D.drawdown_crossings(curve, threshold)
-        previous = store.latest_snapshot(spark, events_root, CROSSING_SCHEMA)
-        kept = previous.join(touched, "asset", "left_anti")
-        store.commit_snapshot(kept.unionByName(fresh), events_root, batch_id)
+        with Staged(batch, root, batch_id) as rows:
+            touched, daily = _touched_daily(spark, rows, daily_path)
+            curve = D.drawdown_curve(daily.select("asset", "date", "price"))
+            fresh = D.drawdown_crossings(curve, threshold)
+            previous = store.latest_snapshot(spark, events_root, CROSSING_SCHEMA)
+            kept = previous.join(touched, "asset", "left_anti")
+            made.append(store.commit_snapshot(kept.unionByName(fresh), events_root, batch_id))
+        # Snapshots this run superseded are its own to remove.
+        while len(made) > 1:
+            store.remove_own(spark, made.pop(0))
 
     run_until_caught_up(daily_first_tick_stream(ticks), sink, f"{root}/checkpoint")
     return store.latest_snapshot(spark, events_root, CROSSING_SCHEMA)
@@ -223,8 +241,8 @@ def stream_stock_history(
     path = f"{root}/history"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = stage(batch, root, batch_id)
-        store.replace_keys(spark, rows, path, STOCK_SCHEMA, ["symbol", "date"], "symbol", ["date"])
+        with Staged(batch, root, batch_id) as rows:
+            store.replace_keys(spark, rows, path, STOCK_SCHEMA, ["symbol", "date"], "symbol", ["date"])
 
     run_until_caught_up(current, sink, f"{root}/checkpoint")
     return store.read_or_empty(spark, path, STOCK_SCHEMA).select(
