@@ -159,3 +159,20 @@ def test_ingest_replaces_good_assets_and_keeps_rejected_ones(spark, scratch_dir)
             ("bad", 1656633600000, 5.0), ("good", 1656720000000, 2.0)]
     rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
     assert [(r.asset, r.fetch_id, r.reason) for r in rejected] == [("bad", 4, "http_error")]
+
+
+def test_upsert_rewrites_only_the_touched_years(spark, scratch_dir):
+    import glob
+
+    schema = "asset string, unix_ms bigint, price double, fetched_at long, year int"
+    path = os.path.join(scratch_dir, "ticks")
+    # Made-up ticks of one asset in two years.
+    first = spark.createDataFrame([("a", 1, 1.0, 1, 2021), ("a", 2, 2.0, 1, 2022)], schema)
+    store.upsert(spark, first, path, schema, ["asset", "unix_ms"], "fetched_at", ["asset", "year"], ["unix_ms"])
+    old_year = sorted(glob.glob(os.path.join(path, "asset=a", "year=2021", "*.parquet")))
+    before = {f: os.path.getmtime(f) for f in old_year}
+    store.upsert(spark, spark.createDataFrame([("a", 2, 3.0, 2, 2022)], schema), path, schema,
+                 ["asset", "unix_ms"], "fetched_at", ["asset", "year"], ["unix_ms"])
+    assert {f: os.path.getmtime(f) for f in sorted(glob.glob(os.path.join(path, "asset=a", "year=2021", "*.parquet")))} == before
+    got = sorted(tuple(r) for r in store.read_partitioned(spark, path, schema).select("unix_ms", "price").collect())
+    assert got == [(1, 1.0), (2, 3.0)]

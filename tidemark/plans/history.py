@@ -19,7 +19,7 @@ from tidemark.tables import read_table
 
 COIN_HISTORY_SCHEMA = (
     "asset string, unix_ms bigint, price double, market_cap double, volume double, "
-    "utc string, fetched_at timestamp"
+    "utc string, fetched_at timestamp, year int"
 )
 COIN_HISTORY_COLUMNS = ["asset", "unix_ms", "price", "market_cap", "volume", "utc", "fetched_at"]
 STOCK_HISTORY_SCHEMA = (
@@ -58,16 +58,19 @@ def current_stock_history(spark: SparkSession, folder: str) -> DataFrame:
 def coin_history_current(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
     """Resolve stored ticks to one current version per (asset, unix_ms) and store it.
 
-    The result is upserted into a Parquet table partitioned by asset: a key
-    already stored keeps whichever version was fetched last.  Returns the
-    stored table.
+    The result is upserted into a Parquet table partitioned by asset (and
+    by the tick's UTC year below it, so later upserts rewrite only the years
+    they touch): a key already stored keeps whichever version was fetched
+    last.  Returns the stored table.
     """
     use_utc(spark)
+    from tidemark.functions import utc_day
+
     path = store_path or f"{run_dir(spark, 'coin_history')}/history"
-    current = current_coin_history(spark, folder)
+    current = current_coin_history(spark, folder).withColumn("year", F.year(utc_day("unix_ms")))
     store.upsert(
         spark, current, path, COIN_HISTORY_SCHEMA, ["asset", "unix_ms"], "fetched_at",
-        "asset", ["unix_ms"],
+        ["asset", "year"], ["unix_ms"],
     )
     return store.read_partitioned(spark, path, COIN_HISTORY_SCHEMA).select(*COIN_HISTORY_COLUMNS)
 

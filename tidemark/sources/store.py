@@ -11,8 +11,10 @@ Two write modes cover the jobs:
 
 Both are idempotent: rerunning after a stop yields the same table, because a
 rerun recomputes the same partitions from the same inputs.  Rows are range
-partitioned on (partition column, time key) before writing, so one hot asset
-is spread over several write tasks instead of one.
+partitioned on (partition columns, time key) before writing, so one hot
+asset is spread over several write tasks instead of one.  Tick-level stores
+are partitioned by (asset, year), so an upsert rewrites only the years that
+receive rows, not a hot asset's whole history.
 """
 
 from __future__ import annotations
@@ -29,21 +31,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def _writer(df: DataFrame, partition_col: str, sort_cols):
-    laid_out = df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in sort_cols])
-    laid_out = laid_out.sortWithinPartitions(partition_col, *sort_cols)
+def _as_list(cols) -> list[str]:
+    return [cols] if isinstance(cols, str) else list(cols)
+
+
+def _writer(df: DataFrame, partition_cols, sort_cols):
+    parts = _as_list(partition_cols)
+    order = [*parts, *sort_cols]
+    laid_out = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     return (
         laid_out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*parts)
     )
 
 
 def replace_partitions(
-    df: DataFrame, path: str, partition_col: str, sort_cols, fmt: str = "parquet", **options
+    df: DataFrame, path: str, partition_cols, sort_cols, fmt: str = "parquet", **options
 ) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only its partitions."""
-    writer = _writer(df, partition_col, sort_cols)
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it has rows for."""
+    writer = _writer(df, partition_cols, sort_cols)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.format(fmt).save(path)
@@ -64,7 +71,7 @@ def upsert(
     schema: str,
     keys,
     version,
-    partition_col: str,
+    partition_cols,
     sort_cols,
 ) -> None:
     """Merge ``new_rows`` into the partitioned Parquet table at ``path``.
@@ -81,9 +88,10 @@ def upsert(
     merged = new_rows
     exists = path_exists(spark, path)
     if exists:
+        parts = _as_list(partition_cols)
         stored = read_partitioned(spark, path, schema).select(*columns)
-        touched = new_rows.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi")
+        touched = new_rows.select(*parts).distinct()
+        stored = stored.join(touched, parts, "left_semi")
         merged = stored.unionByName(new_rows)
     order = F.col(version) if isinstance(version, str) else version
     value_cols = [c for c in columns if c not in keys]
@@ -91,7 +99,7 @@ def upsert(
     # Reliable checkpoint: the write below must not read the files it replaces,
     # and range partitioning samples the rows once more before writing.
     resolved = resolved.checkpoint(eager=True)
-    replace_partitions(resolved, path, partition_col, sort_cols)
+    replace_partitions(resolved, path, partition_cols, sort_cols)
 
 
 def replace_keys(
@@ -100,7 +108,7 @@ def replace_keys(
     path: str,
     schema: str,
     keys,
-    partition_col: str,
+    partition_cols,
     sort_cols,
 ) -> None:
     """Merge ``new_rows`` so that their keys replace the stored rows with the same keys.
@@ -111,13 +119,14 @@ def replace_keys(
     columns = list(new_rows.columns)
     merged = new_rows
     if path_exists(spark, path):
+        parts = _as_list(partition_cols)
         stored = read_partitioned(spark, path, schema).select(*columns)
-        touched = new_rows.select(partition_col).distinct()
-        stored = stored.join(touched, partition_col, "left_semi")
+        touched = new_rows.select(*parts).distinct()
+        stored = stored.join(touched, parts, "left_semi")
         kept = stored.join(new_rows.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(new_rows)
     merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, partition_col, sort_cols)
+    replace_partitions(merged, path, partition_cols, sort_cols)
 
 
 SNAPSHOT_PREFIX = "v="

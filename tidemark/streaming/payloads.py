@@ -43,7 +43,7 @@ def stream_coin_payload_ingest(
             store.replace_keys(spark, rejected, quarantine, QUARANTINE_SCHEMA, ["fetch_id"], "asset", ["fetch_id"])
             rows = coin_upsert_rows(staged)
             store.upsert(spark, rows, history, COIN_UPSERT_SCHEMA, ["asset", "unix_ms"], request_version(),
-                         "asset", ["unix_ms"])
+                         ["asset", "year"], ["unix_ms"])
 
     run_until_caught_up(payloads, sink, f"{root}/checkpoint", mode="append")
     return store.read_or_empty(spark, history, COIN_UPSERT_SCHEMA).select(
