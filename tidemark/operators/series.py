@@ -35,9 +35,9 @@ def values_at(df: DataFrame, keys, order: str, positions) -> DataFrame:
     holding the requested position.
     """
     forward = Window.partitionBy(*keys).orderBy(F.col(order).asc())
-    backward = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    ranked = df.withColumns(
-        {"_fwd": F.row_number().over(forward) - 1, "_bwd": -F.row_number().over(backward)}
+    whole = Window.partitionBy(*keys)
+    ranked = df.withColumn("_fwd", F.row_number().over(forward) - 1).withColumn(
+        "_bwd", F.col("_fwd") - F.count(F.lit(1)).over(whole)
     )
     distinct = list(dict.fromkeys(int(p) for p in positions))
     wanted = F.array(*[F.lit(p) for p in distinct])
