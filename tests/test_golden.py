@@ -205,3 +205,39 @@ def test_matrix_is_symmetric_and_bounded(spark, returns):
         if a == b:
             assert row.correlation == 1.0 and row.observations is None
     assert len(long) == 3 * 9
+
+
+def test_rule_entry_choice_edges(spark):
+    # Invented series: a repeated label, and a series of three entries.
+    series = spark.createDataFrame(
+        [("p", "s", 0, "x", 1.0), ("p", "s", 1, "y", 2.0), ("p", "s", 2, "x", 3.0)],
+        "source string, series string, position int, label string, value double",
+    )
+    rules = spark.createDataFrame(
+        [
+            ("dup", "p", "s", False, "fixed", 0.0, None, "x", "first of a repeated label"),
+            ("neg", "p", "s", False, "fixed", 0.0, -2, None, "second from the end"),
+            ("far", "p", "s", False, "fixed", 0.0, -4, None, "before the start"),
+            ("nolabel", "p", "s", False, "fixed", 0.0, None, "z", "label not on the page"),
+            ("last", "p", "s", False, "fixed", 0.0, None, None, "no label, no position"),
+            ("odd", "p", "s", False, "unknown", 0.0, 0, None, "unknown mode"),
+        ],
+        "metric string, source string, series string, is_column boolean, mode string, "
+        "threshold double, position int, label string, description string",
+    )
+    bound = _by(R.bind_rules(rules, series), "metric")
+    assert (bound[("dup",)].selected_label, bound[("dup",)].entry_value) == ("x", 1.0)
+    assert (bound[("neg",)].selected_label, bound[("neg",)].entry_value) == ("y", 2.0)
+    assert bound[("far",)].selected_label is None and bound[("far",)].bound
+    assert bound[("nolabel",)].entry_value is None and bound[("nolabel",)].entries == 3
+    assert bound[("last",)].entry_value == 3.0
+    report = _by(R.evaluate(R.bind_rules(rules, series)), "metric")
+    assert report[("odd",)].current_level is None and not report[("odd",)].is_anomaly
+    assert report[("far",)].current_level is None and not report[("far",)].is_anomaly
+
+
+def test_no_active_recipient_gives_no_messages(spark):
+    report = spark.createDataFrame([("r", True)], "metric string, is_anomaly boolean")
+    # An invented, inactive address.
+    recipients = spark.createDataFrame([("a@x.invalid", False)], "recipient string, active boolean")
+    assert R.compose_alerts(report, recipients, "s", "t", "i", "f", "g").count() == 0
