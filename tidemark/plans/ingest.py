@@ -20,7 +20,7 @@ STOCK_STORE_SCHEMA = (
 )
 COIN_UPSERT_SCHEMA = (
     "asset string, unix_ms bigint, price double, market_cap double, volume double, "
-    "fetch_id bigint, requested_at timestamp, year int"
+    "fetch_id bigint, requested_at timestamp"
 )
 STOCK_UPSERT_SCHEMA = "symbol string, date date, close double, fetch_id bigint, requested_at timestamp"
 
@@ -132,18 +132,17 @@ def ingest_stock_payloads(spark: SparkSession, folder: str, out: str | None = No
 def coin_upsert_rows(payloads: DataFrame) -> DataFrame:
     """Rows of every good coin payload, resolved per (asset, unix_ms) to the latest request.
 
-    Carries the tick's UTC ``year``, the second partition level of the store.
+    A payload carries an asset's whole history, so its store is partitioned
+    by asset only: every upsert touches all of the asset's years anyway.
     """
     good = payloads.where(P.is_good(F.col("http_status"), F.col("body"), "coin"))
     rows = P.coin_rows(P.coin_points(good))
-    from tidemark.functions import utc_day
     from tidemark.operators.history import latest_version
 
-    picked = latest_version(
+    return latest_version(
         rows, ["asset", "unix_ms"], request_version(),
         ["price", "market_cap", "volume", "fetch_id", "requested_at"],
     )
-    return picked.withColumn("year", F.year(utc_day("unix_ms")))
 
 
 def coin_payload_upsert(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
@@ -155,7 +154,7 @@ def coin_payload_upsert(spark: SparkSession, folder: str, store_path: str | None
     path = store_path or f"{run_dir(spark, 'coin_upsert')}/history"
     merged = coin_upsert_rows(_coin_payloads(spark, folder))
     store.upsert(spark, merged, path, COIN_UPSERT_SCHEMA, ["asset", "unix_ms"], request_version(),
-                 ["asset", "year"], ["unix_ms"])
+                 "asset", ["unix_ms"])
     return store.read_partitioned(spark, path, COIN_UPSERT_SCHEMA).select(
         "asset", "unix_ms", "price", "market_cap", "volume", "fetch_id"
     )

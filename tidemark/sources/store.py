@@ -12,9 +12,9 @@ Two write modes cover the jobs:
 Both are idempotent: rerunning after a stop yields the same table, because a
 rerun recomputes the same partitions from the same inputs.  Rows are range
 partitioned on (partition columns, time key) before writing, so one hot
-asset is spread over several write tasks instead of one.  Tick-level stores
-are partitioned by (asset, year), so an upsert rewrites only the years that
-receive rows, not a hot asset's whole history.
+asset is spread over several write tasks instead of one.  The resolved tick
+history is partitioned by (asset, year), so a later upsert of new ticks
+rewrites only the years that receive rows, not a hot asset's whole history.
 """
 
 from __future__ import annotations
