@@ -31,7 +31,10 @@ def align_to_anchor(
     """
     calendar = anchor_calendar(daily, anchor, key)
     series = keys if keys is not None else daily.select(key).distinct()
-    grid = series.select(key, F.explode(calendar).alias("date"))
+    # Spread the (few) keys over the shuffle partitions so the grid of
+    # keys x anchor days is generated by many tasks, not one.
+    tasks = int(daily.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid = series.repartition(tasks, key).select(key, F.explode(calendar).alias("date"))
     values = daily.select(key, "date", *columns)
     return grid.join(values, [key, "date"], "left")
 
