@@ -46,25 +46,19 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(from_neighbours.unionByName(from_centre))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
     (either direction; self-loops and repeats are harmless).  Returns
     ``id, component``.
     """
-    current = _both_ways(edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    current, settled = _both_ways(edges).checkpoint(eager=True), False
+    while not settled:  # every round brings nodes closer to their smallest id, so the rounds end
         updated = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = (
-            updated.join(current, ["src", "dst"], "left_anti").limit(1).count()
-            + current.join(updated, ["src", "dst"], "left_anti").limit(1).count()
-        )
+        added = updated.join(current, ["src", "dst"], "left_anti").limit(1).count()
+        settled = not added and not current.join(updated, ["src", "dst"], "left_anti").limit(1).count()
         current = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     centres = current.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
     ids = vertices.select("id").distinct()
     return ids.join(centres.withColumnRenamed("src", "id"), "id", "left").select(
