@@ -46,6 +46,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _both_ways(from_neighbours.unionByName(from_centre))
 
 
+def _fingerprint(edges: DataFrame) -> tuple[int, int | None]:
+    """Number and combined hash of the edges, which change with the edge set."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first())
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
@@ -53,12 +58,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     (either direction; self-loops and repeats are harmless).  Returns
     ``id, component``.
     """
-    current, settled = _both_ways(edges).checkpoint(eager=True), False
-    while not settled:  # every round brings nodes closer to their smallest id, so the rounds end
-        updated = _small_star(_large_star(current)).checkpoint(eager=True)
-        added = updated.join(current, ["src", "dst"], "left_anti").limit(1).count()
-        settled = not added and not current.join(updated, ["src", "dst"], "left_anti").limit(1).count()
-        current = updated
+    current = _both_ways(edges).checkpoint(eager=True)
+    before, now = None, _fingerprint(current)
+    while now != before:  # every round brings nodes closer to their smallest id, so the rounds end
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        before, now = now, _fingerprint(current)
     centres = current.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("component"))
     ids = vertices.select("id").distinct()
     return ids.join(centres.withColumnRenamed("src", "id"), "id", "left").select(
