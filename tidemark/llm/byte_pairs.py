@@ -36,7 +36,7 @@ PATTERN = (
 )
 NO_RANK = 1 << 60
 LONG_WORD = 200
-KEPT_WORDS = 800_000
+KEPT_WORDS = 600_000
 KEPT_LENGTH = 64
 
 

@@ -9,7 +9,7 @@ order are candidates, those that don't under one of the others are dropped, and
 what is left is compared in full.
 
 How rare a shingle is comes from a table of counters over the whole corpus.
-Its size is fixed (``COUNTERS`` bytes, so it can be broadcast).  Shingles that
+Its size is fixed (``COUNTERS`` of 4 bits, so it can be broadcast).  Shingles that
 share a counter look more frequent than they are; that costs candidates, never
 links, because any order gives the same links.
 
@@ -31,13 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import ROW_KEY, keep_rows, read_corpus, row_key
-from tidemark.llm.words import blocks, grams, hashes, mix, split, whole
+from tidemark.llm.words import blocks, grams, hashes, mix, pack, split, unpack, whole
 from tidemark.operators.graph import connected_components
 from tidemark.session import shared_dir
 
 COUNTERS = 1 << 26
 RANGES = 64
 ORDERS = 3
+FEW_NODES = 1 << 18
 TOKEN_BITS = 48
 TOKEN = np.uint64((1 << TOKEN_BITS) - 1)
 RANK_BITS = 42
@@ -83,7 +84,7 @@ def _once(sets: Sets) -> np.ndarray:
 
 
 def count_shingles(docs: DataFrame, k: int, counters: int) -> np.ndarray:
-    """How frequent the shingles of each counter are, as powers of two."""
+    """How frequent the shingles of each counter are, as powers of two (15 at most), two in a byte."""
     width = counters // RANGES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,26 +99,34 @@ def count_shingles(docs: DataFrame, k: int, counters: int) -> np.ndarray:
         if seen.any():
             parts = [x.tobytes() for x in seen.reshape(RANGES, width)]
             for n, part in enumerate(parts):
+                part = pa.compress(part, "zstd", asbytes=True)
                 yield pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), pa.array([part], pa.binary())], ["range", "seen"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for n, part in zip(batch["range"].to_pylist(), batch["seen"], strict=True):
-                more = np.frombuffer(part.as_buffer(), np.uint8)
+                more = np.frombuffer(pa.decompress(part.as_buffer(), width, "zstd"), np.uint8)
                 total[n] = total[n] + more if n in total else more.astype(np.uint32)
         for n, x in total.items():
-            power = np.ceil(np.log2(np.maximum(x, 1))).astype(np.uint8)
-            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), pa.array([power.tobytes()], pa.binary())], ["range", "seen"])
+            power = np.minimum(np.ceil(np.log2(np.maximum(x, 1))), 15).astype(np.uint8)
+            halves = (power[::2] | power[1::2] << 4).tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), pa.array([halves], pa.binary())], ["range", "seen"])
 
     kinds = "range int, seen binary"
     rows = docs.select("text").mapInArrow(count, kinds).repartition("range").mapInArrow(add, kinds)
-    table = np.zeros((RANGES, width), np.uint8)
-    for row in rows.toLocalIterator():  # RANGES rows, ``counters`` bytes in all
+    table = np.zeros((RANGES, width // 2), np.uint8)
+    for row in rows.toLocalIterator():  # RANGES rows, half of ``counters`` bytes in all
         table[row["range"]] = np.frombuffer(row["seen"], np.uint8)
     return table.ravel()
 
 
+def _power(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """How frequent these shingles are."""
+    at = tokens % np.uint64(2 * len(table))
+    return table[at >> np.uint64(1)] >> ((at & np.uint64(1)) * np.uint64(4)).astype(np.uint8) & np.uint8(15)
+
+
 def _prefixes(sets: Sets, power: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first shingles of each set under one order: ranks, set of each, place in the set's order.
 
@@ -133,15 +142,20 @@ def _prefixes(sets: Sets, power: np.ndarray, order: int, percent: int) -> tuple[
     return rank[use].view(np.int64), owner[use].astype(np.int64), place[use]
 
 
-def _lists(values: np.ndarray, owner: np.ndarray, chosen: np.ndarray, n: int, kind: pa.DataType) -> pa.Array:
-    """A list for each of ``n`` documents: its values, or null if it isn't chosen."""
+def _lists(values: np.ndarray, owner: np.ndarray, chosen: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """A list for each document: its values, or null if it isn't chosen."""
     keep = chosen[owner]
-    counts = np.bincount(owner[keep], minlength=n)
-    offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
+    offsets = np.append(0, np.cumsum(np.bincount(owner[keep], minlength=len(chosen)))).astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[keep]).cast(kind))
     return pc.if_else(pa.array(chosen), lists, pa.scalar(None, lists.type))
 
 
+def _packed(values: np.ndarray, owner: np.ndarray, chosen: np.ndarray) -> pa.Array:
+    """The same in six bytes for each value."""
+    cuts = np.searchsorted(owner, np.arange(len(chosen) + 1))
+    return pa.array([pack(values[a:b]) if c else None for a, b, c in zip(cuts, cuts[1:], chosen, strict=False)], pa.binary())
+
+
 def similar_sets(docs: DataFrame, k: int, percent: int, counters: int = COUNTERS) -> tuple[DataFrame, DataFrame]:
     """Shingle sets of all rows, and the links between distinct sets.
 
@@ -158,7 +172,7 @@ def similar_sets(docs: DataFrame, k: int, percent: int, counters: int = COUNTERS
         for batch in batches:
             for low, high, sets in shingle_sets(batch["text"], k):
                 n, size = high - low, np.diff(sets.first)
-                power = powers.value[sets.tokens % np.uint64(counters)]
+                power = _power(powers.value, sets.tokens)
                 prefixes = [_prefixes(sets, power, order, percent) for order in range(ORDERS)]
                 chosen = np.zeros(n, bool)
                 chosen[_once(sets)] = True
@@ -172,25 +186,28 @@ def similar_sets(docs: DataFrame, k: int, percent: int, counters: int = COUNTERS
                     pa.array(size, pa.int64()),
                     pa.array(sets.prints, mask=size == 0),
                     pa.array(typical, pa.int64()),
-                    _lists(sets.tokens.view(np.int64), owner, chosen, n, pa.int64()),
-                    *(_lists(rank, of, chosen, n, pa.int64()) for rank, of, _ in prefixes),
-                    _lists(prefixes[0][2], prefixes[0][1], chosen, n, pa.int32()),
+                    _lists(prefixes[0][0], prefixes[0][1], chosen, pa.int64()),
+                    _lists(prefixes[0][2], prefixes[0][1], chosen, pa.int32()),
+                    *(_packed(rank.view(np.uint64), of, chosen) for rank, of, _ in prefixes[1:]),
+                    _packed(sets.tokens, owner, chosen),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["doc_id", ROW_KEY, "n_shingles", "node", "typical", "tokens", *(f"prefix{o}" for o in range(ORDERS)), "places"]
-    kinds = ["long"] * 5 + ["array<long>"] * (1 + ORDERS) + ["array<int>"]
+    names = ["doc_id", ROW_KEY, "n_shingles", "node", "typical", "prefix0", "places", *(f"prefix{o}" for o in range(1, ORDERS)), "tokens"]
+    kinds = ["long"] * 5 + ["array<long>", "array<int>"] + ["binary"] * ORDERS
     described = keyed.mapInArrow(describe, ", ".join(f"{n} {kind}" for n, kind in zip(names, kinds, strict=True))).checkpoint()
+    powers.destroy()
 
     alive = described.where("tokens IS NOT NULL")
-    sets = alive.select("node", "tokens", *(f"prefix{o}" for o in range(1, ORDERS))).dropDuplicates(["node"])
+    sets = alive.select("node", *(f"prefix{o}" for o in range(1, ORDERS)), "tokens")
     entries = (
         alive.select("node", F.col("n_shingles").alias("size"), "typical", F.explode(F.arrays_zip("prefix0", "places")).alias("x"))
         .select(F.col("x.prefix0").alias("shingle"), "node", "size", "typical", F.col("x.places").alias("place"))
-        .distinct()
     )
+    shared = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    entries = entries.join(shared.select("shingle"), "shingle", "left_semi").distinct().checkpoint()
     hub = entries.groupBy("shingle").agg(F.max(F.struct("typical", "node", "size", "place")).alias("hub"), F.count("*").alias("n"))
-    with_hub = entries.join(hub.where("n > 1"), "shingle").where(
+    with_hub = entries.join(hub, "shingle").where(
         (F.col("node") != F.col("hub.node")) & _can_link("size", "place", "hub.size", "hub.place", percent)
     )
     first = with_hub.select(F.col("hub.node").alias("src"), F.col("node").alias("dst"), F.col("hub.typical").alias("typical")).distinct()
@@ -222,22 +239,26 @@ def _can_link(size: str, place: str, other_size: str, other_place: str, percent:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that share a prefix shingle under every other order and are similar enough."""
-
-    columns = pairs.columns
+    pairs = pairs.checkpoint()
+    columns, schema, compared = pairs.columns, pairs.schema, sets.columns[1:]
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().checkpoint()
+    if nodes.count() <= FEW_NODES:  # else the sets are dealt out by node
+        nodes = F.broadcast(nodes)
+    sets = sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = [(batch[f"{c}_a"], batch[f"{c}_b"]) for c in ("prefix1", "prefix2", "tokens")]
+            lists = [(batch[f"{c}_a"], batch[f"{c}_b"]) for c in compared]
             good = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):
-                one, two = zip(*[(a[i].values.to_numpy(), b[i].values.to_numpy()) for a, b in lists], strict=True)
+                one, two = zip(*[(unpack(a[i].as_py()), unpack(b[i].as_py())) for a, b in lists], strict=True)
                 if all(len(np.intersect1d(a, b)) for a, b in zip(one[:-1], two[:-1], strict=True)):
                     common = len(np.intersect1d(one[-1], two[-1], assume_unique=True))
                     good[i] = 100 * common >= percent * (len(one[-1]) + len(two[-1]) - common)
             yield batch.select(columns).filter(pa.array(good))
 
     sides = [sets.select(F.col("node").alias(key), *(F.col(c).alias(f"{c}_{x}") for c in sets.columns[1:])) for key, x in (("src", "a"), ("dst", "b"))]
-    return pairs.join(sides[0], "src").join(sides[1], "dst").mapInArrow(verify, pairs.schema)
+    return pairs.join(sides[0], "src").join(sides[1], "dst").mapInArrow(verify, schema)
 
 
 def near_copies(docs: DataFrame, k: int = 5, percent: int = 80, counters: int = COUNTERS) -> DataFrame:

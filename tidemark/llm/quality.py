@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import read_corpus
 from tidemark.llm.words import LOWER, SPACE, Words, blocks, hashes, mix, prefix_hashes, split
 
-MOST_FITTED = 6000
+MOST_FITTED = 4000
 LONGEST_FITTED = 20_000
 TABLE = 1 << 18
 ROUNDS = 80

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import ROW_KEY, read_corpus, row_key
-from tidemark.llm.words import blocks, grams, hashes, mix, split, whole
+from tidemark.llm.words import blocks, grams, hashes, mix, pack, split, unpack, whole
 
 WINDOW = 35
 SEED_WORDS = 8
@@ -91,16 +91,6 @@ def _seeds(texts: pa.Array, keys: np.ndarray, window: int) -> Iterator[tuple[np.
         yield seeds, hashed, settled
 
 
-def _pack(hashed: np.ndarray) -> bytes:
-    """48 bits of each hash."""
-    return (hashed >> np.uint64(32)).astype("<u4").tobytes() + (hashed & np.uint64(0xFFFF)).astype("<u2").tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    n = len(packed) // 6
-    return np.frombuffer(packed, "<u4", n).astype(np.uint64) << np.uint64(16) | np.frombuffer(packed, "<u2", n, 4 * n)
-
-
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Word ranges (row key, ``start``, ``stop``) covered by windows that occur more than once.
 
@@ -123,14 +113,14 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 columns = [
                     pa.array(used, pa.int32()),
                     pa.array([x.tobytes() for x in seed_parts], pa.binary()),
-                    pa.array([_pack(x) for x in window_parts], pa.binary()),
+                    pa.array([pack(x >> np.uint64(16)) for x in window_parts], pa.binary()),
                     pa.array(told, pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "seeds", "windows", "settled"])
 
     def extend(table: pa.Table) -> pa.Table:
         seeds = np.frombuffer(b"".join(table["seeds"].to_pylist()), SEED)
-        hashed = np.concatenate([_unpack(x) for x in table["windows"].to_pylist()])
+        hashed = np.concatenate([unpack(x) for x in table["windows"].to_pylist()])
         _, of, times = np.unique(seeds["seed"], return_inverse=True, return_counts=True)
         shared = times[of] > 1
         sizes = seeds["n"].astype(np.int64)

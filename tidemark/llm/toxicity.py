@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import read_corpus
 from tidemark.llm.words import NOT_LETTERS, Words, blocks, prefix_hashes, split
 
-MOST_LABELLED = 3000
+MOST_LABELLED = 2000
 LONGEST_LABELLED = 20_000
 BEGINNINGS = [None, 3, 4, 5, 6, 7, 8]
 TABLE = 1 << 18

@@ -148,3 +148,13 @@ def whole(first: np.ndarray, k: int, n: int) -> np.ndarray:
     """Which of the windows of ``k`` words lie in one document, of ``n`` words in all."""
     left = np.repeat(first[1:], np.diff(first)) - np.arange(n)
     return left[: max(n - k + 1, 0)] >= k
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers of 48 bits in six bytes each."""
+    return (values >> np.uint64(16)).astype("<u4").tobytes() + (values & np.uint64(0xFFFF)).astype("<u2").tobytes()
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    n = len(packed) // 6
+    return np.frombuffer(packed, "<u4", n).astype(np.uint64) << np.uint64(16) | np.frombuffer(packed, "<u2", n, 4 * n)
