@@ -23,17 +23,24 @@ def finite(c) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(INF)), F.lit(None)).otherwise(c)
 
 
+def _in_calendar(unix_ms) -> Column:
+    """Epoch milliseconds, or NULL where they lie outside years 1 to 9999 (a time in another unit)."""
+    c = _col(unix_ms)
+    return F.when(c.between(-62_135_596_800_000, 253_402_300_799_999), c)
+
+
 def utc_day(unix_ms) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of the session zone."""
-    return F.date_from_unix_date(F.floor(_col(unix_ms) / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch milliseconds, independent of the session zone; NULL outside years 1 to 9999."""
+    return F.date_from_unix_date(F.floor(_in_calendar(unix_ms) / F.lit(MS_PER_DAY)).cast("int"))
 
 
 def utc_text(unix_ms) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in UTC, fraction dropped.
 
-    Needs the session zone pinned to UTC (``tidemark.session.use_utc``).
+    NULL outside years 1 to 9999.  Needs the session zone pinned to UTC
+    (``tidemark.session.use_utc``).
     """
-    return F.date_format(F.timestamp_millis(_col(unix_ms)), "yyyy-MM-dd HH:mm:ss")
+    return F.date_format(F.timestamp_millis(_in_calendar(unix_ms)), "yyyy-MM-dd HH:mm:ss")
 
 
 DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

@@ -25,7 +25,9 @@ def _split_and_count(flagged: DataFrame, root: str, keys) -> DataFrame:
     their reasons are ``root/status=quarantined``.  Returns the reason
     counts read from the quarantined partition.
     """
-    flagged.write.mode("overwrite").partitionBy("status").parquet(root)
+    # static: a run without quarantined rows must also replace those of the last run
+    writer = flagged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("status").parquet(root)
     stored = flagged.sparkSession.read.parquet(root)
     return Q.reason_counts(stored.where(F.col("status") == "quarantined"), keys)
 

@@ -27,7 +27,8 @@ def publish_page(page: DataFrame, path: str, index_label: str | None = None) ->
     """
     if index_label is not None:
         page = page.withColumnRenamed(page.columns[0], index_label)
-    page.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    page.coalesce(1).write.mode("overwrite").options(**exact).csv(path)
 
 
 def stamp(spark: SparkSession, as_of: datetime | None = None) -> DataFrame:

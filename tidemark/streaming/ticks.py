@@ -22,7 +22,7 @@ from tidemark.operators import drawdown as D
 from tidemark.operators.history import COIN_VALUES, STOCK_VALUES
 from tidemark.session import run_dir, use_utc
 from tidemark.sources import store
-from tidemark.tables import SCHEMAS
+from tidemark.tables import SCHEMAS, read_table
 
 LATEST_SCHEMA = "asset string, unix_ms bigint, price double, market_cap double, volume double, utc string"
 DAILY_SCHEMA = "asset string, date date, unix_ms bigint, price double, market_cap double, volume double"
@@ -40,13 +40,17 @@ def table_stream(
     spark: SparkSession, folder: str, table: str, pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder`` (default file name ``<table>.parquet``)."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option(
-        "pathGlobFilter", pattern or f"{table}.parquet"
-    )
+    """Stream every Parquet file of ``table`` in ``folder``, be the table one file or a folder of many.
+
+    ``pattern`` picks files of ``folder`` by name instead.  A missing table is an error.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("pathGlobFilter", pattern).parquet(folder)
+    read_table(spark, folder, table)  # raises if there is none
+    return reader.parquet(f"{folder.rstrip('/')}/{table}.parque[t]")  # a plain path must be a folder
 
 
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, mode: str = "update") -> None:
