@@ -36,7 +36,7 @@ PATTERN = (
 )
 NO_RANK = 1 << 60
 LONG_WORD = 200
-KEPT_WORDS = 600_000
+KEPT_WORDS = 200_000
 KEPT_LENGTH = 64
 
 
@@ -67,6 +67,7 @@ class BytePairs:
         self.pattern = regex.compile(PATTERN)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def encode_word(self, word: bytes) -> list[int]:
         parts, ranks_of = [self.of_byte[b] for b in word], self.ranks.get
@@ -102,11 +103,14 @@ class BytePairs:
         return [x for x in parts if x >= 0]
 
     def ids_of(self, word: str) -> tuple[int, ...]:
-        """The ids of a word that ``words`` doesn't hold."""
-        found = tuple(self.encode_word(word.encode()))
+        """The ids of a word that ``words`` doesn't hold.
+
+        A full table is put aside; words still in use come back from it, the others go with the next one.
+        """
+        found = self.older.get(word) or tuple(self.encode_word(word.encode()))
         if len(word) <= KEPT_LENGTH:
             if len(self.words) >= KEPT_WORDS:
-                self.words.clear()
+                self.words, self.older = {}, self.words
             self.words[word] = found
         return found
 

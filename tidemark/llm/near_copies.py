@@ -35,7 +35,7 @@ from tidemark.llm.words import blocks, grams, hashes, mix, pack, split, unpack,
 from tidemark.operators.graph import connected_components
 from tidemark.session import shared_dir
 
-COUNTERS = 1 << 26
+COUNTERS = 1 << 25
 RANGES = 64
 ORDERS = 3
 FEW_NODES = 1 << 18
@@ -110,14 +110,14 @@ def count_shingles(docs: DataFrame, k: int, counters: int) -> np.ndarray:
                 total[n] = total[n] + more if n in total else more.astype(np.uint32)
         for n, x in total.items():
             power = np.minimum(np.ceil(np.log2(np.maximum(x, 1))), 15).astype(np.uint8)
-            halves = (power[::2] | power[1::2] << 4).tobytes()
+            halves = pa.compress((power[::2] | power[1::2] << 4).tobytes(), "zstd", asbytes=True)
             yield pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), pa.array([halves], pa.binary())], ["range", "seen"])
 
     kinds = "range int, seen binary"
     rows = docs.select("text").mapInArrow(count, kinds).repartition("range").mapInArrow(add, kinds)
     table = np.zeros((RANGES, width // 2), np.uint8)
     for row in rows.toLocalIterator():  # RANGES rows, half of ``counters`` bytes in all
-        table[row["range"]] = np.frombuffer(row["seen"], np.uint8)
+        table[row["range"]] = np.frombuffer(pa.decompress(row["seen"], width // 2, "zstd"), np.uint8)
     return table.ravel()
 
 

@@ -26,7 +26,7 @@ from tidemark.llm.corpus import read_corpus
 from tidemark.llm.words import LOWER, SPACE, Words, blocks, hashes, mix, prefix_hashes, split
 
 MOST_FITTED = 4000
-LONGEST_FITTED = 20_000
+LONGEST_FITTED = 10_000
 TABLE = 1 << 18
 ROUNDS = 80
 KEEP = 0.5
@@ -137,7 +137,7 @@ def _features(words: Words) -> np.ndarray:
     again = np.append(False, h[1:] == h[:-1]).astype(np.uint64)
     last = KINDS[words.data][words.ends - 1].astype(np.uint64)
     rows = [h, shapes[0], shapes[1], mix(again + np.uint64(7)), mix(last + np.uint64(1000))]
-    return (np.stack([mix(row + np.uint64(n)) for n, row in enumerate(rows)]) % np.uint64(TABLE)).astype(np.int64)
+    return np.stack([(mix(row + np.uint64(n)) % np.uint64(TABLE)).astype(np.int32) for n, row in enumerate(rows)])
 
 
 def _scores(features: np.ndarray, first: np.ndarray, model: Model) -> np.ndarray:

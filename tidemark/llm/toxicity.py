@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import read_corpus
-from tidemark.llm.words import NOT_LETTERS, Words, blocks, prefix_hashes, split
+from tidemark.llm.words import NOT_LETTERS, Words, blocks, hashes, prefix_hashes, split
 
 MOST_LABELLED = 2000
-LONGEST_LABELLED = 20_000
+LONGEST_LABELLED = 10_000
 BEGINNINGS = [None, 3, 4, 5, 6, 7, 8]
 TABLE = 1 << 18
 LIFT = 12.0
@@ -84,12 +84,25 @@ def marginals(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> tuple
     return both / (both + (1 - forward) * (1 - backward)), forward, backward
 
 
-def _token_labels(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the distinct words, and which of them each word is."""
+    _, at, which = np.unique(hashes(words), return_index=True, return_inverse=True)
+    order = np.argsort(at)
+    place = np.empty(len(at), np.int32)
+    place[order] = np.arange(len(at))
+    at = at[order]
+    return _features(words._replace(starts=words.starts[at], ends=words.ends[at])), place[which]
+
+
+def _token_labels(features: np.ndarray, which: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Words of toxic documents with a feature that is much more frequent there."""
-    seen = [np.stack([np.bincount(row[toxic == x], minlength=TABLE) for row in features]) for x in (False, True)]
-    lift = (seen[1] / max(toxic.sum(), 1)) / ((seen[0] + 1) / max((~toxic).sum(), 1))
-    telling = (lift >= LIFT) & (seen[1] >= LEAST_SEEN)
-    return toxic & np.any([telling[k][row] for k, row in enumerate(features)], axis=0)
+    telling = np.zeros(features.shape[1], bool)
+    clean_words, toxic_words = (np.bincount(which[toxic == x], minlength=len(telling)) for x in (False, True))
+    for row in features:
+        clean_seen, toxic_seen = (np.bincount(row, n, TABLE) for n in (clean_words, toxic_words))
+        lift = (toxic_seen / max(toxic.sum(), 1)) / ((clean_seen + 1) / max((~toxic).sum(), 1))
+        telling |= ((lift >= LIFT) & (toxic_seen >= LEAST_SEEN))[row]
+    return toxic & telling[which]
 
 
 def _sums(chance: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -117,8 +130,8 @@ def fit(texts: list[str], toxic: list[bool]) -> Model | None:
     for _, _, data, bounds in blocks(column, 1 << 40):
         parts.append(split(data, bounds, lower=True, apart=NOT_LETTERS))
     words = parts[0]
-    features, of = _features(words), words.documents()
-    wanted = _token_labels(features, np.array(toxic)[of]).astype(float)
+    (features, which), of = _distinct(words), words.documents()
+    wanted = _token_labels(features, which, np.array(toxic)[of]).astype(float)
     inner = np.ones(len(of), bool)
     inner[words.first[:-1][np.diff(words.first) > 0]] = False
     now = np.flatnonzero(inner)
@@ -129,12 +142,12 @@ def fit(texts: list[str], toxic: list[bool]) -> Model | None:
     weights, rest = np.zeros(TABLE), np.array([-3.0, 0, 0, 0, 0])
     moments = [np.zeros(TABLE), np.zeros(TABLE), np.zeros(5), np.zeros(5)]
     for k in range(1, ROUNDS + 1):
-        scores, steps = weights[features].sum(axis=0) + rest[0], rest[1:].reshape(2, 2)
+        scores, steps = weights[features].sum(axis=0)[which] + rest[0], rest[1:].reshape(2, 2)
         chance, forward, backward = marginals(scores, words.first, steps)
         off = chance - wanted
-        slope = np.zeros(TABLE)
+        slope, of_word = np.zeros(TABLE), np.bincount(which, off, features.shape[1])
         for row in features:
-            slope += np.bincount(row, off, TABLE)
+            slope += np.bincount(row, of_word, TABLE)
         odds = np.exp(np.clip(scores[now], -30, 30))
         f, g = forward[before], backward[now]
         joint = np.stack([(1 - f) * (1 - g), (1 - f) * g * odds, f * (1 - g), f * g * odds]) * np.exp(rest[1:])[:, None]
@@ -145,7 +158,7 @@ def fit(texts: list[str], toxic: list[bool]) -> Model | None:
             x -= 0.25 * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-6)
     weights[np.abs(weights) < 1e-3] = 0
     steps = rest[1:].reshape(2, 2)
-    chance = marginals(weights[features].sum(axis=0) + rest[0], words.first, steps)[0]
+    chance = marginals(weights[features].sum(axis=0)[which] + rest[0], words.first, steps)[0]
     document = _logistic(_sums(chance, words.first), np.array(toxic, float))
     return Model(weights.astype(np.float32), float(rest[0]), steps, document)
 
