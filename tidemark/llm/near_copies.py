@@ -8,6 +8,9 @@ ties by a hash of its own.  Sets that share a prefix shingle under the first
 order are candidates, those that don't under one of the others are dropped, and
 what is left is compared in full.
 
+Whole sets are large, so only prefixes under the first order are stored and
+shuffled; the sets of candidates are made from their texts again.
+
 How rare a shingle is comes from a table of counters over the whole corpus.
 Its size is fixed (``COUNTERS`` of 4 bits, so it can be broadcast).  Shingles that
 share a counter look more frequent than they are; that costs candidates, never
@@ -128,17 +131,14 @@ def _power(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 def _prefixes(sets: Sets, power: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first shingles of each set under one order: ranks, set of each, place in the set's order.
-
-    Shingles that no other set has are left out, but keep their places.
-    """
+    """The first shingles of each set under one order: ranks, set of each, place in the set's order."""
     n = np.diff(sets.first)
     owner = np.repeat(np.arange(len(n), dtype=np.uint64), n)
     tie = mix(sets.tokens + np.uint64(order << TOKEN_BITS)) >> np.uint64(64 - RANK_BITS)
     rank = np.sort(owner << np.uint64(TOKEN_BITS) | power.astype(np.uint64) << np.uint64(RANK_BITS) | tie) & TOKEN
     length = n - (n * percent + 99) // 100 + 1
     place = np.arange(len(rank)) - np.repeat(sets.first[:-1], n)
-    use = (place < np.repeat(length, n)) & (rank >> np.uint64(RANK_BITS) > 0)
+    use = place < np.repeat(length, n)
     return rank[use].view(np.int64), owner[use].astype(np.int64), place[use]
 
 
@@ -150,10 +150,10 @@ def _lists(values: np.ndarray, owner: np.ndarray, chosen: np.ndarray, kind: pa.D
     return pc.if_else(pa.array(chosen), lists, pa.scalar(None, lists.type))
 
 
-def _packed(values: np.ndarray, owner: np.ndarray, chosen: np.ndarray) -> pa.Array:
-    """The same in six bytes for each value."""
-    cuts = np.searchsorted(owner, np.arange(len(chosen) + 1))
-    return pa.array([pack(values[a:b]) if c else None for a, b, c in zip(cuts, cuts[1:], chosen, strict=False)], pa.binary())
+def _packed(values: np.ndarray, owner: np.ndarray, n: int) -> pa.Array:
+    """The values of each of ``n`` documents in six bytes each."""
+    cuts = np.searchsorted(owner, np.arange(n + 1))
+    return pa.array([pack(values[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())
 
 
 def similar_sets(docs: DataFrame, k: int, percent: int, counters: int = COUNTERS) -> tuple[DataFrame, DataFrame]:
@@ -171,38 +171,54 @@ def similar_sets(docs: DataFrame, k: int, percent: int, counters: int = COUNTERS
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, sets in shingle_sets(batch["text"], k):
-                n, size = high - low, np.diff(sets.first)
-                power = _power(powers.value, sets.tokens)
-                prefixes = [_prefixes(sets, power, order, percent) for order in range(ORDERS)]
-                chosen = np.zeros(n, bool)
+                size, power = np.diff(sets.first), _power(powers.value, sets.tokens)
+                rank, owner, place = _prefixes(sets, power, 0, percent)
+                chosen = np.zeros(high - low, bool)
                 chosen[_once(sets)] = True
-                for _, owner, _ in prefixes:  # without a shared shingle in every prefix, nothing can link
-                    chosen &= np.bincount(owner, minlength=n) > 0
                 total = np.append(0, np.cumsum(power, dtype=np.int64))
                 typical = (total[sets.first[1:]] - total[sets.first[:-1]]) * 1000 // np.maximum(size, 1)
-                owner = np.repeat(np.arange(n), size)
                 columns = [
                     *(batch[c][low:high] for c in ("doc_id", ROW_KEY)),
                     pa.array(size, pa.int64()),
                     pa.array(sets.prints, mask=size == 0),
                     pa.array(typical, pa.int64()),
-                    _lists(prefixes[0][0], prefixes[0][1], chosen, pa.int64()),
-                    _lists(prefixes[0][2], prefixes[0][1], chosen, pa.int32()),
-                    *(_packed(rank.view(np.uint64), of, chosen) for rank, of, _ in prefixes[1:]),
-                    _packed(sets.tokens, owner, chosen),
+                    _lists(rank, owner, chosen, pa.int64()),
+                    _lists(place, owner, chosen, pa.int32()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", ROW_KEY, "n_shingles", "node", "typical", "prefix", "places"])
 
-    names = ["doc_id", ROW_KEY, "n_shingles", "node", "typical", "prefix0", "places", *(f"prefix{o}" for o in range(1, ORDERS)), "tokens"]
-    kinds = ["long"] * 5 + ["array<long>", "array<int>"] + ["binary"] * ORDERS
-    described = keyed.mapInArrow(describe, ", ".join(f"{n} {kind}" for n, kind in zip(names, kinds, strict=True))).checkpoint()
-    powers.destroy()
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, sets in shingle_sets(batch["text"], k):
+                power, n = _power(powers.value, sets.tokens), high - low
+                others = [_prefixes(sets, power, order, percent) for order in range(1, ORDERS)]
+                columns = [
+                    pa.array(sets.prints),
+                    *(_packed(rank.view(np.uint64), owner, n) for rank, owner, _ in others),
+                    _packed(sets.tokens, np.repeat(np.arange(n), np.diff(sets.first)), n),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["node", *compared])
+
+    compared = [*(f"prefix{o}" for o in range(1, ORDERS)), "tokens"]
+    kinds = f"doc_id long, {ROW_KEY} long, n_shingles long, node long, typical long, prefix array<long>, places array<int>"
+    described = keyed.mapInArrow(describe, kinds).checkpoint()
+    holders = described.where("node IS NOT NULL").groupBy("node").agg(F.min(ROW_KEY).alias(ROW_KEY))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar enough; only the texts of documents in pairs are read again."""
+        pairs = pairs.checkpoint()
+        ends = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        wanted = holders.join(ends, "node", "left_semi").select(ROW_KEY).checkpoint()
+        if wanted.count() <= FEW_NODES:  # else the texts are dealt out by key
+            wanted = F.broadcast(wanted)
+        texts = keyed.join(wanted, ROW_KEY, "left_semi").select("text")
+        sets = texts.mapInArrow(whole_sets, f"node long, {', '.join(f'{c} binary' for c in compared)}")
+        return _similar(pairs, sets.dropDuplicates(["node"]), percent)
 
-    alive = described.where("tokens IS NOT NULL")
-    sets = alive.select("node", *(f"prefix{o}" for o in range(1, ORDERS)), "tokens")
     entries = (
-        alive.select("node", F.col("n_shingles").alias("size"), "typical", F.explode(F.arrays_zip("prefix0", "places")).alias("x"))
-        .select(F.col("x.prefix0").alias("shingle"), "node", "size", "typical", F.col("x.places").alias("place"))
+        described.where("prefix IS NOT NULL")
+        .select("node", F.col("n_shingles").alias("size"), "typical", F.explode(F.arrays_zip("prefix", "places")).alias("x"))
+        .select(F.col("x.prefix").alias("shingle"), "node", "size", "typical", F.col("x.places").alias("place"))
     )
     shared = entries.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     entries = entries.join(shared.select("shingle"), "shingle", "left_semi").distinct().checkpoint()
@@ -211,7 +227,7 @@ def similar_sets(docs: DataFrame, k: int, percent: int, counters: int = COUNTERS
         (F.col("node") != F.col("hub.node")) & _can_link("size", "place", "hub.size", "hub.place", percent)
     )
     first = with_hub.select(F.col("hub.node").alias("src"), F.col("node").alias("dst"), F.col("hub.typical").alias("typical")).distinct()
-    hub_links = _verified(first, sets, percent).checkpoint()
+    hub_links = verified(first).checkpoint()
 
     homes = hub_links.groupBy(F.col("dst").alias("node")).agg(F.max(F.struct("typical", "src"))["src"].alias("home"))
     placed = entries.join(hub.where("n > 2").select("shingle"), "shingle", "left_semi").join(homes, "node", "left")
@@ -224,7 +240,7 @@ def similar_sets(docs: DataFrame, k: int, percent: int, counters: int = COUNTERS
         .select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
         .distinct()
     )
-    links = hub_links.select("src", "dst").unionByName(_verified(rest, sets, percent))
+    links = hub_links.select("src", "dst").unionByName(verified(rest))
     return described.select("doc_id", ROW_KEY, "n_shingles", "node"), links
 
 
@@ -237,14 +253,9 @@ def _can_link(size: str, place: str, other_size: str, other_place: str, percent:
     return left * (100 + percent) >= (F.col(size) + F.col(other_size)) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that share a prefix shingle under every other order and are similar enough."""
-    pairs = pairs.checkpoint()
     columns, schema, compared = pairs.columns, pairs.schema, sets.columns[1:]
-    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct().checkpoint()
-    if nodes.count() <= FEW_NODES:  # else the sets are dealt out by node
-        nodes = F.broadcast(nodes)
-    sets = sets.join(nodes, "node", "left_semi").dropDuplicates(["node"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
