@@ -100,24 +100,24 @@ def count_shingles(docs: DataFrame, k: int, counters: int) -> np.ndarray:
                 at, n = np.unique(tokens % np.uint64(counters), return_counts=True)
                 seen[at] = np.minimum(seen[at] + n, 255)
         if seen.any():
-            parts = [x.tobytes() for x in seen.reshape(RANGES, width)]
-            for n, part in enumerate(parts):
-                part = pa.compress(part, "zstd", asbytes=True)
-                yield pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), pa.array([part], pa.binary())], ["range", "seen"])
+            for n, x in enumerate(seen.reshape(RANGES, width)):  # which counters were hit, then how often
+                part = np.packbits(x > 0).tobytes() + x[x > 0].tobytes()
+                columns = [pa.array([n], pa.int32()), pa.array([len(part)], pa.int32()), pa.array([pa.compress(part, "zstd", asbytes=True)], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "size", "seen"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for n, part in zip(batch["range"].to_pylist(), batch["seen"], strict=True):
-                more = np.frombuffer(pa.decompress(part.as_buffer(), width, "zstd"), np.uint8)
-                total[n] = total[n] + more if n in total else more.astype(np.uint32)
+            for n, size, part in zip(batch["range"].to_pylist(), batch["size"].to_pylist(), batch["seen"], strict=True):
+                part = np.frombuffer(pa.decompress(part.as_buffer(), size, "zstd"), np.uint8)
+                hit = np.unpackbits(part[: width // 8]).astype(bool)
+                total.setdefault(n, np.zeros(width, np.uint32))[hit] += part[width // 8 :]
         for n, x in total.items():
             power = np.minimum(np.ceil(np.log2(np.maximum(x, 1))), 15).astype(np.uint8)
             halves = pa.compress((power[::2] | power[1::2] << 4).tobytes(), "zstd", asbytes=True)
             yield pa.RecordBatch.from_arrays([pa.array([n], pa.int32()), pa.array([halves], pa.binary())], ["range", "seen"])
 
-    kinds = "range int, seen binary"
-    rows = docs.select("text").mapInArrow(count, kinds).repartition("range").mapInArrow(add, kinds)
+    rows = docs.select("text").mapInArrow(count, "range int, size int, seen binary").repartition("range").mapInArrow(add, "range int, seen binary")
     table = np.zeros((RANGES, width // 2), np.uint8)
     for row in rows.toLocalIterator():  # RANGES rows, half of ``counters`` bytes in all
         table[row["range"]] = np.frombuffer(pa.decompress(row["seen"], width // 2, "zstd"), np.uint8)
