@@ -80,6 +80,15 @@ def _quarantine(rejected: DataFrame, key: str, path: str) -> None:
     rejected.select(key, "fetch_id", "http_status", "reason").write.mode("overwrite").parquet(path)
 
 
+def _with_emptied(history: DataFrame, ingested: DataFrame, key: str) -> DataFrame:
+    """The rows to store, with a row of NULLs for every ingested key that has none.
+
+    That row takes the place of the key's older rows; readers leave it out.
+    """
+    emptied = ingested.join(history.select(key).distinct(), key, "left_anti")
+    return history.unionByName(emptied, allowMissingColumns=True)
+
+
 def ingest_coin_payloads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Turn each coin's latest payload into stored history rows.
 
@@ -98,9 +107,9 @@ def ingest_coin_payloads(spark: SparkSession, folder: str, out: str | None = Non
         "asset", "unix_ms", "price", "market_cap", "volume", utc_text("unix_ms").alias("utc")
     )
     path = f"{root}/history"
-    store.replace_partitions(history, path, "asset", ["unix_ms"])
     ingested = latest.where(good).select("asset")
-    stored = store.read_partitioned(spark, path, COIN_STORE_SCHEMA)
+    store.replace_partitions(_with_emptied(history, ingested, "asset"), path, "asset", ["unix_ms"])
+    stored = store.read_partitioned(spark, path, COIN_STORE_SCHEMA).where("unix_ms IS NOT NULL")
     return stored.join(ingested, "asset", "left_semi").select(
         "asset", "unix_ms", "price", "market_cap", "volume", "utc"
     )
@@ -121,11 +130,10 @@ def ingest_stock_payloads(spark: SparkSession, folder: str, out: str | None = No
     w = Window.partitionBy("symbol").orderBy(F.col("date").asc_nulls_last(), F.col("seq"))
     ordered = records.withColumn("row_index", (F.row_number().over(w) - 1).cast("int"))
     path = f"{root}/history"
-    store.replace_partitions(
-        ordered.drop("fetch_id", "requested_at"), path, "symbol", ["row_index"]
-    )
     ingested = latest.where(good).select("symbol")
-    stored = store.read_partitioned(spark, path, STOCK_STORE_SCHEMA)
+    history = _with_emptied(ordered.drop("fetch_id", "requested_at"), ingested, "symbol")
+    store.replace_partitions(history, path, "symbol", ["row_index"])
+    stored = store.read_partitioned(spark, path, STOCK_STORE_SCHEMA).where("row_index IS NOT NULL")
     return stored.join(ingested, "symbol", "left_semi").select("symbol", "seq", "date", "close", "row_index")
 
 

@@ -32,12 +32,23 @@ def is_json(body: Column) -> Column:
     Objects, the usual case, are validated by the streaming key reader,
     which has no size limit; other JSON values by the variant parser.
     """
-    return object_keys(body).isNotNull() | F.try_parse_json(body).isNotNull()
+    return object_keys(body).isNotNull() | (_alone(body) & F.try_parse_json(body).isNotNull())
+
+
+def _alone(body: Column) -> Column:
+    """True when nothing follows the first JSON value."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def object_keys(body: Column) -> Column:
-    """Top-level keys when the body is a JSON object, else NULL."""
-    return F.json_object_keys(body)
+    """Top-level keys when the body is one JSON object, else NULL.
+
+    Text after the object and names or texts in single quotes make a body
+    invalid.
+    """
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_invalid"}
+    invalid = F.from_json(body, "struct<prices: string, _invalid: string>", strict)["_invalid"]
+    return F.when(_alone(body) & invalid.isNull(), F.json_object_keys(body))
 
 
 def required_arrays(body: Column, feed: str) -> Column:
@@ -104,11 +115,12 @@ def coin_points(payloads: DataFrame) -> DataFrame:
         "fetch_id", "asset", "requested_at", F.col("_f.field").alias("field"),
         F.posexplode(F.col("_f.items")).alias("ordinal", "_item"),
     )
-    pair = F.from_json(F.col("_item"), "array<double>")
-    two = F.coalesce(F.size(pair) == 2, F.lit(False))
+    # The time is read apart, so a value that is no number doesn't null it.
+    texts, pair = F.from_json(F.col("_item"), "array<string>"), F.from_json(F.col("_item"), "array<double>")
+    two = F.coalesce(F.size(texts) == 2, F.lit(False))
     return elements.select(
         "fetch_id", "asset", "requested_at", "field", F.col("ordinal").cast("int").alias("ordinal"),
-        F.when(two, pair[0].cast("bigint")).alias("unix_ms"),
+        F.when(two, texts[0].try_cast("double").try_cast("bigint")).alias("unix_ms"),
         F.when(two, pair[1]).alias("value"),
     )
 
@@ -150,6 +162,6 @@ def stock_records(payloads: DataFrame) -> DataFrame:
         "fetch_id", "symbol", "requested_at", F.col("seq").cast("int").alias("seq"),
         rec["date"].alias("date"), rec["open"].alias("open"), rec["high"].alias("high"),
         rec["low"].alias("low"), rec["close"].alias("close"), rec["adjClose"].alias("adj_close"),
-        rec["volume"].cast("bigint").alias("volume"), rec["changePercent"].alias("change_percent"),
+        rec["volume"].try_cast("bigint").alias("volume"), rec["changePercent"].alias("change_percent"),
         rec["label"].alias("label"),
     )

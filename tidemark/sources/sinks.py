@@ -14,6 +14,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.store import path_exists
+
 STAMP_COLUMN = "last_updated"
 
 
@@ -37,19 +39,27 @@ def stamp(spark: SparkSession, as_of: datetime | None = None) -> DataFrame:
     return spark.range(1).select(value.alias(STAMP_COLUMN))
 
 
+def _write_stamp(row: DataFrame, path: str) -> None:
+    row.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
 def publish_bundle(
     spark: SparkSession, pages: dict[str, DataFrame], root: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Publish each page under ``root/<name>``, then the stamp under ``root/last_updated``.
 
-    Returns a manifest: one row per written table with its path and rows.
+    The stamp of an earlier refresh is emptied first, so a refresh that stops
+    halfway leaves no stamp beside its pages.  Returns a manifest: one row per
+    written table with its path.
     """
     written = []
+    stamp_path = f"{root}/{STAMP_COLUMN}"
+    if path_exists(spark, stamp_path):
+        _write_stamp(stamp(spark, as_of).limit(0), stamp_path)
     for name, page in pages.items():
         path = f"{root}/{name}"
         publish_page(page, path)
         written.append((name, path))
-    stamp_path = f"{root}/{STAMP_COLUMN}"
-    stamp(spark, as_of).coalesce(1).write.mode("overwrite").option("header", True).csv(stamp_path)
+    _write_stamp(stamp(spark, as_of), stamp_path)
     written.append((STAMP_COLUMN, stamp_path))
     return spark.createDataFrame(written, "page string, path string")
