@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.byte_pairs import decode_documents, encode_documents, read_vocabulary
+from tidemark.llm.byte_pairs import encode_documents, read_vocabulary
 from tidemark.llm.contamination import without_leaks
 from tidemark.llm.corpus import read_corpus
 from tidemark.llm.exact_copies import without_copies
@@ -43,10 +43,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text again (``intact``)."""
-    vocabulary = read_vocabulary()
-    coded = encode_documents(docs.withColumnRenamed("text", "_original"), vocabulary, "_original")
-    intact = F.col("text") == F.coalesce("_original", F.lit(""))
-    return decode_documents(coded, vocabulary).withColumn("intact", intact).drop("_original", "text")
+    coded = encode_documents(docs, read_vocabulary(), decoded_column="_decoded")
+    intact = F.col("_decoded") == F.coalesce("text", F.lit(""))
+    return coded.withColumn("intact", intact).drop("_decoded", "text")
 
 
 STAGES = [

@@ -38,6 +38,7 @@ NO_RANK = 1 << 60
 LONG_WORD = 200
 KEPT_WORDS = 200_000
 KEPT_LENGTH = 64
+ROWS_AT_ONCE = 500
 
 
 def byte_letters() -> dict[int, str]:
@@ -143,26 +144,35 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
-    """``docs`` with a column of the ids of each text; a column of that name is replaced."""
+def encode_documents(
+    docs: DataFrame, vocabulary: str, text_column: str = "text", ids_column: str = "token_ids", decoded_column: str | None = None
+) -> DataFrame:
+    """``docs`` with a column of the ids of each text; a column of that name is replaced.
+
+    With ``decoded_column`` the ids are decoded again in the same pass, into a column of that name.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    others = [c for c in docs.columns if c != ids_column]
+    added = [ids_column, *([decoded_column] if decoded_column else [])]
+    others = [c for c in docs.columns if c not in added]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _loaded(shared.value)
-        for batch in batches:
-            lengths, parts = [0], []
-            for text in batch[text_column]:
-                ids = np.array(model.encode(text.as_py() or ""), np.int32)
-                lengths.append(len(ids))
-                parts.append(ids)
-            values = np.concatenate(parts) if parts else np.zeros(0, np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(values, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), ids], [*others, ids_column])
+        for batch in chain.from_iterable(map(_slices, batches)):
+            found = [np.array(model.encode(text.as_py() or ""), np.int32) for text in batch[text_column]]
+            ends = np.cumsum([0, *map(len, found)])
+            columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))]
+            if decoded_column:
+                columns.append(pa.array(map(model.decode, found), pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), *columns], [*others, *added])
 
     rest = docs.select(*others)
-    schema = rest.withColumn(ids_column, F.array().cast("array<int>")).schema
-    return rest.mapInArrow(encode, schema)
+    kinds = {ids_column: F.array().cast("array<int>")} | ({decoded_column: F.lit("")} if decoded_column else {})
+    return docs.select(*dict.fromkeys([*others, text_column])).mapInArrow(encode, rest.withColumns(kinds).schema)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of ``ROWS_AT_ONCE`` rows, so that the ids of few texts are held at a time."""
+    return (batch.slice(n, ROWS_AT_ONCE) for n in range(0, batch.num_rows, ROWS_AT_ONCE))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids_column: str = "token_ids", text_column: str = "text") -> DataFrame:
@@ -183,10 +193,9 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str | Non
     """Encode every stored document and decode it again: token counts and digests of ids and text."""
     vocabulary = read_vocabulary(vocabulary_path)
     docs = read_corpus(spark, folder).select("doc_id", "text")
-    coded = decode_documents(encode_documents(docs, vocabulary).drop("text"), vocabulary)
-    return coded.select(
+    return encode_documents(docs, vocabulary, decoded_column="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -84,6 +84,17 @@ def marginals(scores: np.ndarray, first: np.ndarray, steps: np.ndarray) -> tuple
     return both / (both + (1 - forward) * (1 - backward)), forward, backward
 
 
+def _expected_steps(scores: np.ndarray, forward: np.ndarray, backward: np.ndarray, at: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """How often each of the four transitions into the words ``at`` is expected, worked out a stretch at a time."""
+    total = np.zeros(4)
+    for n in range(0, len(at), 1 << 16):
+        now = at[n : n + (1 << 16)]
+        odds, f, g = np.exp(np.clip(scores[now], -30, 30)), forward[now - 1], backward[now]
+        joint = np.stack([(1 - f) * (1 - g), (1 - f) * g * odds, f * (1 - g), f * g * odds]) * np.exp(steps).reshape(4, 1)
+        total += (joint / joint.sum(axis=0)).sum(axis=1)
+    return total
+
+
 def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Features of the distinct words, and which of them each word is."""
     _, at, which = np.unique(hashes(words), return_index=True, return_inverse=True)
@@ -135,8 +146,7 @@ def fit(texts: list[str], toxic: list[bool]) -> Model | None:
     inner = np.ones(len(of), bool)
     inner[words.first[:-1][np.diff(words.first) > 0]] = False
     now = np.flatnonzero(inner)
-    before = now - 1
-    seen = np.array([[np.sum((wanted[before] == i) & (wanted[now] == j)) for j in (0, 1)] for i in (0, 1)], float)
+    seen = np.bincount((2 * wanted[now - 1] + wanted[now]).astype(np.int8), minlength=4).astype(float)
 
     # Adam on the conditional likelihood of the labels
     weights, rest = np.zeros(TABLE), np.array([-3.0, 0, 0, 0, 0])
@@ -148,10 +158,7 @@ def fit(texts: list[str], toxic: list[bool]) -> Model | None:
         slope, of_word = np.zeros(TABLE), np.bincount(which, off, features.shape[1])
         for row in features:
             slope += np.bincount(row, of_word, TABLE)
-        odds = np.exp(np.clip(scores[now], -30, 30))
-        f, g = forward[before], backward[now]
-        joint = np.stack([(1 - f) * (1 - g), (1 - f) * g * odds, f * (1 - g), f * g * odds]) * np.exp(rest[1:])[:, None]
-        others = np.append(off.sum(), (joint / joint.sum(axis=0)).sum(axis=1) - seen.ravel())
+        others = np.append(off.sum(), _expected_steps(scores, forward, backward, now, steps) - seen)
         for x, slope_of, m, v in ((weights, slope + 0.05 * weights, *moments[:2]), (rest, others, *moments[2:])):
             m += 0.1 * (slope_of - m)
             v += 0.01 * (slope_of**2 - v)
