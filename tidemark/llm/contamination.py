@@ -71,8 +71,8 @@ def _marks(seeds: DataFrame) -> np.ndarray:
     places = seeds.select(F.pmod("seed", F.lit(MARKS)).alias("at")).distinct()
     words = places.groupBy(F.expr("at div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits"))
     table = np.zeros(MARKS // 64, np.int64)
-    for row in words.toLocalIterator():  # MARKS bits in all
-        table[row["word"]] = row["bits"]
+    found = words.toArrow()  # MARKS bits in all
+    table[found["word"].to_numpy()] = found["bits"].to_numpy()
     return table.view(np.uint64)
 
 

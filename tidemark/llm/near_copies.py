@@ -119,7 +119,7 @@ def count_shingles(docs: DataFrame, k: int, counters: int) -> np.ndarray:
 
     rows = docs.select("text").mapInArrow(count, "range int, size int, seen binary").repartition("range").mapInArrow(add, "range int, seen binary")
     table = np.zeros((RANGES, width // 2), np.uint8)
-    for row in rows.toLocalIterator():  # RANGES rows, half of ``counters`` bytes in all
+    for row in rows.collect():  # RANGES rows, half of ``counters`` bytes in all
         table[row["range"]] = np.frombuffer(pa.decompress(row["seen"], width // 2, "zstd"), np.uint8)
     return table.ravel()
 
