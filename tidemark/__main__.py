@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidemark.plans import anomalies, correlation, drawdown, files, history, ingest, quality, returns, stablecoins
+from tidemark.plans import anomalies, correlation, drawdown, files, history, ingest, market, quality, returns, stablecoins
 from tidemark.plans.refresh import dashboard_refresh
 from tidemark.streaming import payloads as stream_payloads
 from tidemark.streaming import ticks as stream_ticks
@@ -24,6 +24,8 @@ JOBS = {
     "stock_history_current": history.stock_history_current,
     "unified_daily_prices": history.unified_daily_prices,
     "daily_returns": history.daily_returns,
+    "coin_candles": market.coin_candles,
+    "market_cap_ranking": market.market_cap_ranking,
     "trailing_daily_prices": history.trailing_daily_prices,
     "series_value_at": history.series_value_at,
     "ath_drawdown": drawdown.ath_drawdown,
