@@ -4,8 +4,10 @@ Every block element gets a density: its characters for each tag, lowered where
 much of the text is links (Sun, Song, Liao, "DOM based content extraction via
 text density", 2011).  A node's density sum is that of its children, and the
 node with the largest sum holds the article.  The smallest density on the path
-from there up to the body is the threshold for what else belongs to it: a
-heading or lead beside that node joins it if it is at least as dense.
+from there up to the body is the threshold for what else belongs to it.  Each
+neighbour of that path is judged on its own: it joins if it is at least as dense,
+or if it is another section of the same text.  Headings stay with what they head,
+and short text between joined parts stays unless most of it is links.
 
 Regions that name themselves as something else (menus, forms, adverts, reader
 comments, ...) are left out wherever they stand.  Inline tags only count as
@@ -55,6 +57,7 @@ BESIDE = {"has", "with", "no", "without"}
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none", re.I)
 HOME = {"article", "main"}
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 
 
 @dataclass
@@ -70,7 +73,9 @@ class Node:
     link_chars: int = 0
     link_tags: int = 0
     home: bool = False
+    heading: bool = False
     density: float = 0.0
+    loose_density: float = 0.0  # of the text that stands in no inner block
 
 
 def _is_other(tag: str, attributes: str, parent: Node) -> bool:
@@ -142,15 +147,28 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
+def _density(node: Node, share: float) -> float:
+    """Characters for each tag, lowered by links; ``share`` is that of links in the page."""
+    if not node.chars:
+        return 0.0
+    plain = max(node.chars - node.link_chars, 1)
+    base = math.log(node.chars / plain * node.link_chars + share * node.chars + math.e)
+    ratio = node.chars / max(node.link_chars, 1) * max(node.tags, 1) / max(node.link_tags, 1)
+    return node.chars / max(node.tags, 1) * max(math.log(max(ratio, 1)) / math.log(max(base, 1.01)), 0)
+
+
 def _weigh(root: Node) -> list[Node]:
     """Sum up every subtree, leave out other regions, and set the densities."""
     nodes = _in_order(root)
+    loose = [Node(x.tag, chars=x.chars, tags=x.tags, link_chars=x.link_chars, link_tags=x.link_tags) for x in nodes]
     for node in reversed(nodes):
         inside = [x for x in node.holds if isinstance(x, Node)]
         around = any(x.home and not x.other for x in inside)
         node.home = around or node.tag in HOME
         if around and node.tag not in OTHER_TAGS:
             node.other = False  # it is named after something, but the article stands in it
+        parts = [x for x in inside if x.chars and not x.other]
+        node.heading = node.tag in HEADINGS or (not node.chars and bool(parts) and all(x.heading for x in parts))
         for x in inside:
             if not x.other:
                 node.chars += x.chars
@@ -158,12 +176,8 @@ def _weigh(root: Node) -> list[Node]:
                 node.link_chars += x.link_chars
                 node.link_tags += x.link_tags
     share = root.link_chars / max(root.chars, 1)
-    for node in nodes:
-        if node.chars:
-            plain = max(node.chars - node.link_chars, 1)
-            base = math.log(node.chars / plain * node.link_chars + share * node.chars + math.e)
-            ratio = node.chars / max(node.link_chars, 1) * max(node.tags, 1) / max(node.link_tags, 1)
-            node.density = node.chars / max(node.tags, 1) * max(math.log(max(ratio, 1)) / math.log(max(base, 1.01)), 0)
+    for node, own in zip(nodes, loose, strict=True):
+        node.density, node.loose_density = _density(node, share), _density(own, share)
     return nodes
 
 
@@ -183,6 +197,28 @@ def _text(node: Node) -> str:
     return "".join(parts)
 
 
+def _join_neighbours(node: Node, around: Node, least: float) -> None:
+    """Leave out what stands beside ``node`` in ``around`` and doesn't belong to the same text."""
+    parts = [x for x in around.holds if isinstance(x, Node) and x.chars and not x.other]
+    links = [2 * x.link_chars > x.chars for x in parts]
+    joined = [
+        x is node or (x.density >= least and not x.heading) or (x.tag == node.tag == "section" and not linked)
+        for x, linked in zip(parts, links, strict=True)
+    ]
+    heads = False  # whether a heading here would head a joined part
+    for k in reversed(range(len(parts))):
+        if parts[k].heading:
+            joined[k] |= heads
+        else:
+            heads = joined[k] or (heads and not links[k])
+    places = [k for k, x in enumerate(joined) if x]
+    for k, x in enumerate(parts):
+        between = places[0] < k < places[-1] and not links[k] and not x.heading
+        x.other = not (joined[k] or between)
+    if any(x.other for x in parts) and around.loose_density < least:
+        around.holds = [x for x in around.holds if isinstance(x, Node)]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page as one line of text."""
     root = parse(page or "")
@@ -200,12 +236,11 @@ def main_text(page: str | None) -> str:
     while path[-1].parent:
         path.append(path[-1].parent)
     least = min(x.density for x in path)
-    top = max((k for k, x in enumerate(path) if x.tag in HOME), default=0)
-    for k in range(top, len(path) - 1):  # what stands beside the article and is as dense belongs to it
-        beside = [x for x in path[k + 1].holds if isinstance(x, Node) and x is not path[k] and not x.other and x.chars]
-        if path[k].tag in HOME or any(x.density < least for x in beside):
-            break
-        top = k + 1
+    top = max((k for k, x in enumerate(path) if x.tag in HOME), default=None)
+    if top is None:
+        for node, around in zip(path, path[1:], strict=False):
+            _join_neighbours(node, around, least)
+        top = -1
     return " ".join(_text(path[top]).split())
 
 
