@@ -10,7 +10,9 @@ or if it is another section of the same text.  Headings stay with what they head
 and short text between joined parts stays unless most of it is links.
 
 Regions that name themselves as something else (menus, forms, adverts, reader
-comments, ...) are left out wherever they stand.  Inline tags only count as
+comments, ...) are left out wherever they stand.  Buttons, drawings and the like
+are such regions only if they have an end tag; without one, nothing tells how far
+they reach, and what follows is read as usual.  Inline tags only count as
 tags; character references are decoded; white space becomes single spaces.
 A missing or empty page has an empty text.
 """
@@ -31,7 +33,7 @@ from tidemark.llm.corpus import read_corpus
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*+)>"
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>"
     r"|<[!?/][^>]*>",
@@ -44,7 +46,11 @@ INLINE = set(
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Start tags that end an open element of these names.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-OTHER_TAGS = set("nav footer aside form menu dialog object head".split())
+#: Regions beside the article that count only with an end tag.
+CLOSED = set("noscript template iframe svg select button head".split())
+#: Elements whose content is no markup; written as ``<title/>`` they have none.
+RAW = set("script style title textarea".split())
+OTHER_TAGS = set("nav footer aside form menu dialog object".split()) | CLOSED
 #: Words in class, id or role that tell what a region is.
 OTHER_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion sidebar comment comments disqus menu nav "
@@ -92,6 +98,25 @@ def _is_other(tag: str, attributes: str, parent: Node) -> bool:
     return any(w & OTHER_WORDS and not w & BESIDE for w in words) or bool(HIDDEN.search(attributes))
 
 
+def _tag(m: re.Match) -> tuple[str, bool, str]:
+    """Name of a tag (empty for other markup), whether it is an end tag, and its attributes."""
+    return (m[3] or m[6] or "").lower(), bool(m[2] or m[5]), m[4] or m[7] or ""
+
+
+def _with_end(tags: list[re.Match]) -> set[int]:
+    """Where those start tags of ``CLOSED`` stand that have an end tag."""
+    found, waiting = set(), {}
+    for m in tags:
+        tag, closing, attributes = _tag(m)
+        if tag in CLOSED:
+            starts = waiting.setdefault(tag, [])
+            if not closing and not attributes.endswith("/"):
+                starts.append(m.start())
+            elif closing and starts:
+                found.add(starts.pop())
+    return found
+
+
 def parse(page: str) -> Node:
     """The page's block elements as a tree; unclosed and misplaced tags are forgiven."""
     root = here = Node("html")
@@ -104,13 +129,14 @@ def parse(page: str) -> Node:
             here.chars += size
             here.link_chars += size if links else 0
 
-    for m in MARKUP.finditer(page):
+    tags = list(MARKUP.finditer(page))
+    with_end = _with_end(tags)
+    for m in tags:
         put(html.unescape(page[at : m.start()]))
         at = m.end()
-        tag = (m[3] or m[6] or "").lower()
-        if not tag:
+        tag, closing, attributes = _tag(m)
+        if not tag or tag in RAW:
             continue
-        closing = bool(m[2] or m[5])
         if tag in INLINE:
             here.tags += not closing
             if tag == "a":
@@ -125,14 +151,14 @@ def parse(page: str) -> Node:
                 node = node.parent
             if node and node.parent:
                 here, links = node.parent, 0
-        elif tag in ("html", "body"):
+        elif tag in ("html", "body") or (tag in CLOSED and m.start() not in with_end):
             continue
         else:
             if here.tag == "p" or here.tag in ENDS.get(tag, ()):
                 here = here.parent
             if tag == "tr" and here.tag == "tr":
                 here = here.parent
-            node = Node(tag, here, _is_other(tag, m[4] or m[7] or "", here))
+            node = Node(tag, here, _is_other(tag, attributes, here))
             here.holds.append(node)
             here, links = node, 0
     put(html.unescape(page[at:]))
