@@ -9,13 +9,14 @@ the same.
 Seeds of all benchmark items are marked in a table of fixed size, which every
 task gets; only seeds that hit it leave a task, so the documents themselves are
 never shuffled.  Words are lower-cased runs of letters and digits.  Items
-shorter than a mask's span say too little to prove a leak and are not searched.
-Missing texts hold nothing.
+shorter than ``LEAST_WORDS`` have masks of their own length, which find them
+wherever the replaced words stand.  Missing texts hold nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,29 @@ from tidemark.llm.words import NOT_ALNUM, blocks, hashes, mix, split, whole
 from tidemark.session import shared_dir
 
 MASKS = ["1100101101", "1011000111", "1101010011", "1110011001"]
-SPAN = 10
+SHARES = 5
 LEAST_WORDS = 13
 PERCENT = 80
 MARKS = 1 << 25
 
 
-def spaced_seeds(h: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def item_masks(n_words: int) -> list[str]:
+    """Masks for items of so many words.
+
+    The words of a short item are dealt into ``SHARES`` shares, and each mask
+    skips as many shares as words may differ, so one mask skips all of those.
+    """
+    if n_words >= LEAST_WORDS:
+        return MASKS
+    spare = n_words * (100 - PERCENT) // 100
+    return ["".join("01"[k % SHARES not in skipped] for k in range(n_words)) for skipped in combinations(range(SHARES), spare)]
+
+
+def spaced_seeds(h: np.ndarray, first: np.ndarray, masks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Seeds of every window under every mask (a row for each mask), and where the windows start."""
-    at = np.flatnonzero(whole(first, SPAN, len(h)))
-    out = np.zeros((len(MASKS), len(at)), np.uint64)
-    for n, mask in enumerate(MASKS):
+    at = np.flatnonzero(whole(first, len(masks[0]), len(h)))
+    out = np.zeros((len(masks), len(at)), np.uint64)
+    for n, mask in enumerate(masks):
         for k in (k for k, x in enumerate(mask) if x == "1"):
             out[n] = (out[n] + h[at + k]) * np.uint64(0x9E3779B97F4A7C15 + 2 * n)
             out[n] ^= out[n] >> np.uint64(29)
@@ -53,14 +66,18 @@ def _item_seeds(items: DataFrame) -> DataFrame:
             for low, high, data, bounds in blocks(batch["text"]):
                 words = split(data, bounds, lower=True, apart=NOT_ALNUM)
                 h = hashes(words)
-                found, at = spaced_seeds(h, words.first)
-                of = words.documents()[at]
-                place = at - words.first[:-1][of]
-                tiles = len(MASKS)
-                ids = batch["item_id"][low:high].take(pa.array(np.tile(of, tiles)))
+                sizes = np.minimum(np.diff(words.first), LEAST_WORDS)
                 whole_item = pa.array([h[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)], pa.binary())
-                columns = [pa.array(found.ravel().view(np.int64)), ids, pa.array(np.tile(place, tiles), pa.int32()), whole_item.take(pa.array(np.tile(of, tiles)))]
-                yield pa.RecordBatch.from_arrays(columns, ["seed", "item_id", "place", "item"])
+                for size in np.unique(sizes[sizes > 0]):
+                    found, at = spaced_seeds(h, words.first, item_masks(int(size)))
+                    of = words.documents()[at]
+                    use = sizes[of] == size
+                    found, at, of = found[:, use], at[use], of[use]
+                    place = at - words.first[:-1][of]
+                    tiled = pa.array(np.tile(of, len(found)))
+                    ids = batch["item_id"][low:high].take(tiled)
+                    columns = [pa.array(found.ravel().view(np.int64)), ids, pa.array(np.tile(place, len(found)), pa.int32()), whole_item.take(tiled)]
+                    yield pa.RecordBatch.from_arrays(columns, ["seed", "item_id", "place", "item"])
 
     kind = items.schema["item_id"].dataType.simpleString()
     return items.select("item_id", "text").mapInArrow(seeds, f"seed long, item_id {kind}, place int, item binary")
@@ -86,7 +103,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     shared_dir(spark)
     seeds = _item_seeds(items).checkpoint()
     marks = spark.sparkContext.broadcast(_marks(seeds))
-    reach = int((seeds.agg(F.max(F.octet_length("item"))).first()[0] or 0) // 8)  # words of the longest item
+    n_words = F.expr("octet_length(item) div 8")
+    reach = int(seeds.agg(F.max(n_words)).first()[0] or 0)
+    sizes = seeds.select(F.least(n_words, F.lit(LEAST_WORDS)).alias("n")).distinct().collect()  # LEAST_WORDS rows at most
+    all_masks = [item_masks(r.n) for r in sizes]
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,21 +114,25 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             for low, _, data, bounds in blocks(batch["text"]):
                 words = split(data, bounds, lower=True, apart=NOT_ALNUM)
                 h = hashes(words)
-                found, at = spaced_seeds(h, words.first)
-                place = found % np.uint64(MARKS)
-                hit = (marks.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0
-                where = np.flatnonzero(hit.any(axis=0))
-                if not len(where):
+                hits_at, hit_seeds = [], []
+                for masks in all_masks:
+                    found, at = spaced_seeds(h, words.first, masks)
+                    place = found % np.uint64(MARKS)
+                    m, g = np.nonzero((marks.value[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1))
+                    hits_at.append(at[g])
+                    hit_seeds.append(found[m, g].view(np.int64))
+                if not sum(map(len, hits_at)):
                     continue
-                of = words.documents()[at[where]]
+                at, seed = np.concatenate(hits_at), np.concatenate(hit_seeds)
+                order = np.argsort(at, kind="stable")
+                at, seed = at[order], seed[order]
+                of = words.documents()[at]
                 # hits near each other share the words around them
-                new = np.append(True, (np.diff(of) > 0) | (np.diff(at[where]) > reach))
+                cuts = np.flatnonzero((np.diff(of) > 0) | (np.diff(at) > reach)) + 1
                 rows = []
-                for group in np.split(where, np.flatnonzero(new)[1:]):
-                    d = int(words.documents()[at[group[0]]])
-                    start, stop = max(words.first[d], at[group[0]] - reach), min(words.first[d + 1], at[group[-1]] + SPAN + reach)
-                    m, g = np.nonzero(hit[:, group])
-                    rows.append((low + d, start - words.first[d], h[start:stop].tobytes(), found[m, group[g]].view(np.int64), at[group[g]] - start))
+                for d, places, found in zip(of[np.append(0, cuts)].tolist(), np.split(at, cuts), np.split(seed, cuts), strict=True):
+                    start, stop = max(words.first[d], places[0] - reach), min(words.first[d + 1], places[-1] + reach)
+                    rows.append((low + d, start - words.first[d], h[start:stop].tobytes(), found, places - start))
                 of_row, starts, around, seed, places = zip(*rows, strict=True)
                 columns = [
                     batch["doc_id"].take(pa.array(of_row)),
@@ -125,13 +149,17 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     near = keyed.mapInArrow(hits, f"doc_id long, {ROW_KEY} long, start long, around binary, seeds array<long>, places array<long>").checkpoint()
     each = near.select(ROW_KEY, "start", F.explode(F.arrays_zip("seeds", "places")).alias("x"))
     joined = each.select(ROW_KEY, "start", F.col("x.seeds").alias("seed"), F.col("x.places").alias("at")).join(seeds.drop("item"), "seed")
-    aligned = joined.select(ROW_KEY, "start", "item_id", (F.col("at") - F.col("place")).alias("shift")).distinct()
+    # a short item can stand at many places of a document, whose words are sent once for all of them
+    aligned = joined.groupBy(ROW_KEY, "start", "item_id").agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts"))
     both = aligned.join(near.select("doc_id", ROW_KEY, "start", "around").dropDuplicates([ROW_KEY, "start"]), [ROW_KEY, "start"])
     both = both.join(seeds.select("item_id", "item").distinct(), "item_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [longest_stretch(*(batch[c][i].as_py() for c in ("around", "item", "shift"))) for i in range(batch.num_rows)]
+            found = []
+            for around, item, shifts in zip(*(batch[c] for c in ("around", "item", "shifts")), strict=True):
+                stretches = [longest_stretch(around.as_py(), item.as_py(), shift) for shift in shifts.as_py()]
+                found.append(max(stretches, key=lambda x: (x[1], x[2], x[0])))
             table = pa.table(
                 {c: batch[c] for c in ("doc_id", ROW_KEY, "item_id")}
                 | {
