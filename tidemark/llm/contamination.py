@@ -97,11 +97,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Benchmark items found in documents: ``doc_id, item_id, start_word, n_words, n_same`` and the row key.
 
     One row for each document and item, of the longest stretch.  ``items`` has
-    ``item_id, text``.
+    ``item_id, text``; ids can be missing or repeat, so items are told apart by
+    id and words.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    seeds = _item_seeds(items).checkpoint()
+    seeds = _item_seeds(items).withColumn("item_key", F.xxhash64("item_id", "item")).checkpoint()
     marks = spark.sparkContext.broadcast(_marks(seeds))
     n_words = F.expr("octet_length(item) div 8")
     reach = int(seeds.agg(F.max(n_words)).first()[0] or 0)
@@ -148,11 +149,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias(ROW_KEY), "text")
     near = keyed.mapInArrow(hits, f"doc_id long, {ROW_KEY} long, start long, around binary, seeds array<long>, places array<long>").checkpoint()
     each = near.select(ROW_KEY, "start", F.explode(F.arrays_zip("seeds", "places")).alias("x"))
-    joined = each.select(ROW_KEY, "start", F.col("x.seeds").alias("seed"), F.col("x.places").alias("at")).join(seeds.drop("item"), "seed")
+    joined = each.select(ROW_KEY, "start", F.col("x.seeds").alias("seed"), F.col("x.places").alias("at")).join(seeds.select("seed", "item_key", "place"), "seed")
     # a short item can stand at many places of a document, whose words are sent once for all of them
-    aligned = joined.groupBy(ROW_KEY, "start", "item_id").agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts"))
+    aligned = joined.groupBy(ROW_KEY, "start", "item_key").agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts"))
     both = aligned.join(near.select("doc_id", ROW_KEY, "start", "around").dropDuplicates([ROW_KEY, "start"]), [ROW_KEY, "start"])
-    both = both.join(seeds.select("item_id", "item").distinct(), "item_id")
+    both = both.join(seeds.select("item_key", "item_id", "item").dropDuplicates(["item_key"]), "item_key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +162,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 stretches = [longest_stretch(around.as_py(), item.as_py(), shift) for shift in shifts.as_py()]
                 found.append(max(stretches, key=lambda x: (x[1], x[2], x[0])))
             table = pa.table(
-                {c: batch[c] for c in ("doc_id", ROW_KEY, "item_id")}
+                {c: batch[c] for c in ("doc_id", ROW_KEY, "item_key", "item_id")}
                 | {
                     "start_word": pa.array([s + a for s, (a, _, _) in zip(batch["start"].to_pylist(), found, strict=True)], pa.int64()),
                     "n_words": pa.array([n for _, n, _ in found], pa.int64()),
@@ -171,9 +172,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
             yield from table.filter(pc.greater(table["n_words"], 0)).to_batches()
 
     kind = items.schema["item_id"].dataType.simpleString()
-    compared = both.mapInArrow(compare, f"doc_id long, {ROW_KEY} long, item_id {kind}, start_word long, n_words long, n_same long")
-    best = F.max_by(F.struct("doc_id", "start_word", "n_words", "n_same"), F.struct("n_words", "n_same", "start_word")).alias("best")
-    return compared.groupBy(ROW_KEY, "item_id").agg(best).select("best.doc_id", "item_id", "best.start_word", "best.n_words", "best.n_same", ROW_KEY)
+    compared = both.mapInArrow(compare, f"doc_id long, {ROW_KEY} long, item_key long, item_id {kind}, start_word long, n_words long, n_same long")
+    best = F.max_by(F.struct("doc_id", "item_id", "start_word", "n_words", "n_same"), F.struct("n_words", "n_same", "start_word")).alias("best")
+    return compared.groupBy(ROW_KEY, "item_key").agg(best).select("best.doc_id", "best.item_id", "best.start_word", "best.n_words", "best.n_same", ROW_KEY)
 
 
 def longest_stretch(around: bytes, item: bytes, shift: int) -> tuple[int, int, int]:
