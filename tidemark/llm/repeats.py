@@ -11,6 +11,10 @@ each bucket compares its seeds with numpy.  Windows that repeat within a task's
 own stretch of text are settled there and sent once, so a passage that a third
 of all documents share doesn't pile up in one bucket.  No pairs are formed.
 
+A line shorter than a window can put many different windows under one seed.  The
+windows of such frequent seeds, found in a sample of the documents, are dealt out
+by seed and window together.  Equal windows agree in both, so they still meet.
+
 Windows are compared by 112 bits of hashes (64 of the seed, 48 of the window).
 """
 
@@ -29,6 +33,7 @@ from tidemark.llm.words import blocks, grams, hashes, mix, pack, split, unpack,
 WINDOW = 35
 SEED_WORDS = 8
 STRETCH = 1 << 23
+SAMPLE = 16
 #: Consecutive windows of one document with the same seed.
 SEED = np.dtype([("seed", "<u8"), ("row", "<i8"), ("at", "<u4"), ("n", "u1")])
 RANGE = np.dtype([("row", "<i8"), ("start", "<u4"), ("stop", "<u4")])
@@ -57,8 +62,11 @@ def _ranges(rows: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
     return out
 
 
-def _seeds(texts: pa.Array, keys: np.ndarray, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For stretches of text: seeds, hashes of their windows, and the ranges settled here."""
+def _seeds(texts: pa.Array, keys: np.ndarray, window: int, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For stretches of text: seeds, hashes of their windows, and the ranges settled here.
+
+    Each window under a ``frequent`` seed has an entry of its own.
+    """
     for low, high, data, bounds in blocks(texts, STRETCH):
         words = split(data, bounds)
         h = hashes(words)
@@ -83,7 +91,7 @@ def _seeds(texts: pa.Array, keys: np.ndarray, window: int) -> Iterator[tuple[np.
 
         sent = np.flatnonzero(~again)
         place, hashed, row, start, at = place[sent], hashed[sent], row[sent], start[sent], at[sent]
-        new = np.append(True, (np.diff(place) != 0) | (np.diff(at) != 1))
+        new = np.append(True, (np.diff(place) != 0) | (np.diff(at) != 1)) | np.isin(short[place], frequent)
         heads = np.flatnonzero(new)
         seeds = np.zeros(len(heads), SEED)
         seeds["seed"], seeds["row"], seeds["at"] = short[place[heads]], row[heads], start[heads]
@@ -91,18 +99,37 @@ def _seeds(texts: pa.Array, keys: np.ndarray, window: int) -> Iterator[tuple[np.
         yield seeds, hashed, settled
 
 
-def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Word ranges (row key, ``start``, ``stop``) covered by windows that occur more than once.
+def frequent_seeds(docs: DataFrame, window: int, buckets: int) -> np.ndarray:
+    """Seeds with more than a quarter of a bucket's share of all windows, in a sample of the documents."""
+    none = np.zeros(0, np.uint64)
 
-    ``docs`` has the row key and ``text``.  A document's ranges can overlap.
-    """
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch[ROW_KEY].to_numpy(zero_copy_only=False)
+            for seeds, hashed, _ in _seeds(batch["text"], keys, window, none):
+                seed, of = np.unique(seeds["seed"], return_inverse=True)
+                n = np.bincount(of, seeds["n"]).astype(np.int64)
+                columns = [pa.array([*seed.view(np.int64).tolist(), None], pa.int64()), pa.array([*n.tolist(), len(hashed)], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "n"])
+
+    sample = docs.where(F.pmod(ROW_KEY, F.lit(SAMPLE)) == 0).select(ROW_KEY, "text")
+    counts = sample.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    most = counts.orderBy(F.desc("n")).limit(4 * buckets + 1).collect()  # the sum of all comes first, without a seed
+    total = sum(r.n for r in most if r.seed is None)
+    return np.array([r.seed for r in most if r.seed is not None and 4 * buckets * r.n > total], np.int64).view(np.uint64)
+
+
+def deal_windows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
+    """Seeds and hashes of windows, packed by ``bucket``, and the ranges settled before; equal windows share a bucket."""
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_seeds(docs, window, buckets))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch[ROW_KEY].to_numpy(zero_copy_only=False)
-            for seeds, hashed, settled in _seeds(batch["text"], keys, window):
-                bucket = (seeds["seed"] % np.uint64(buckets)).astype(np.int64)
+            for seeds, hashed, settled in _seeds(batch["text"], keys, window, frequent.value):
+                first = hashed[np.cumsum(seeds["n"], dtype=np.int64) - seeds["n"]]
+                dealt_by = seeds["seed"] + np.where(np.isin(seeds["seed"], frequent.value), first, np.uint64(0))
+                bucket = (dealt_by % np.uint64(buckets)).astype(np.int64)
                 of_window = np.repeat(bucket, seeds["n"])
                 order, by_window = np.argsort(bucket, kind="stable"), np.argsort(of_window, kind="stable")
                 used, cuts = np.unique(bucket[order], return_index=True)
@@ -118,6 +145,16 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", "seeds", "windows", "settled"])
 
+    return docs.select(ROW_KEY, "text").mapInArrow(deal, "bucket int, seeds binary, windows binary, settled binary")
+
+
+def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Word ranges (row key, ``start``, ``stop``) covered by windows that occur more than once.
+
+    ``docs`` has the row key and ``text``.  A document's ranges can overlap.
+    """
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def extend(table: pa.Table) -> pa.Table:
         seeds = np.frombuffer(b"".join(table["seeds"].to_pylist()), SEED)
         hashed = np.concatenate([unpack(x) for x in table["windows"].to_pylist()])
@@ -137,8 +174,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         found = np.concatenate([found, np.frombuffer(b"".join(table["settled"].to_pylist()), RANGE)])
         return pa.table({ROW_KEY: found["row"], "start": found["start"].astype(np.int32), "stop": found["stop"].astype(np.int32)})
 
-    dealt = docs.select(ROW_KEY, "text").mapInArrow(deal, "bucket int, seeds binary, windows binary, settled binary")
-    return dealt.groupBy("bucket").applyInArrow(extend, f"{ROW_KEY} long, start int, stop int")
+    return deal_windows(docs, window, buckets).groupBy("bucket").applyInArrow(extend, f"{ROW_KEY} long, start int, stop int")
 
 
 def _cut(text: str | None, ranges: list[dict] | None) -> tuple[str, int, int]:
