@@ -1,10 +1,9 @@
-"""Passages that repeat anywhere in a corpus, found by seed and extend.
+"""Passages that repeat anywhere in a corpus, found by hashes of word windows.
 
 Every window of so many words has a seed in it: the smallest hash of its short
 word sequences (winnowing).  Equal windows have equal seeds at the same place,
-so documents are joined on seeds, and only where a seed is shared are the
-windows around it, reaching as far as they can to the left and to the right,
-compared.  Neighbouring repeated windows make up a maximal repeat.
+so only windows with a seed in common are compared, all by their hashes; no match
+is extended word by word.  Neighbouring repeated windows make up a maximal repeat.
 
 The join runs on packed arrays: tasks sort their seeds into buckets by hash, and
 each bucket compares its seeds with numpy.  Windows that repeat within a task's
