@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import ROW_KEY, keep_rows, read_corpus, row_key
-from tidemark.llm.words import blocks, grams, hashes, mix, pack, split, unpack, whole
+from tidemark.llm.words import WORD_BASE, blocks, grams, hashes, mix, pack, split, unpack, whole
 from tidemark.operators.graph import connected_components
 from tidemark.session import shared_dir
 
@@ -70,8 +70,11 @@ def shingle_sets(texts: pa.Array, k: int) -> Iterator[tuple[int, int, Sets]]:
             full = np.flatnonzero(whole(words.first, k, len(h)))
             token, owner = grams(h, k)[full], of[full]
             short = np.flatnonzero((n > 0) & (n < k))
-            few = np.array([mix(np.cumprod(h[words.first[d] : words.first[d + 1]] | np.uint64(1))[-1:] + h[words.first[d] : words.first[d] + 1])[0] for d in short], np.uint64)
-            all_tokens = np.append(token, few) >> np.uint64(64 - TOKEN_BITS)
+            few = np.zeros(len(short), np.uint64)
+            for place in range(k - 1):  # a polynomial over the words, so their order counts
+                more = n[short] > place
+                few[more] = few[more] * np.uint64(WORD_BASE) + h[words.first[short[more]] + place]
+            all_tokens = np.append(token, mix(few)) >> np.uint64(64 - TOKEN_BITS)
             keys = np.unique(np.append(owner, short).astype(np.uint64) << np.uint64(TOKEN_BITS) | all_tokens)
             first = np.searchsorted(keys >> np.uint64(TOKEN_BITS), np.arange(len(n) + 1))
             tokens = keys & TOKEN
