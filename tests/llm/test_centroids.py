@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tidemark.llm import centroids
 
@@ -27,15 +28,16 @@ def by_hand(rows, k, rounds):
     return Counter((i, home, away) for (i, _), (home, away) in zip(kept, homes, strict=True)), now
 
 
-def test_clusters(spark):
-    """Close clusters, ties, repeated ids and rows, outliers, and rows that are no whole vector."""
+@pytest.mark.parametrize("sample", [centroids.SAMPLE, 30])
+def test_clusters(spark, sample):
+    """Close clusters, vectors outside the sampled range, ties, repeated ids and rows, outliers, and rows that are no whole vector."""
     rng = random.Random(4)
     middles = [[rng.uniform(-1, 1) for _ in range(64)] for _ in range(9)]
     rows = [(n, [x + rng.gauss(0, 0.3) for x in middles[n % 9]]) for n in range(400)]
     rows += [(n, [0.5 * (n % 2)] * 64) for n in range(400, 420)] + [(7, [3.0] * 64), (7, [3.0] * 64), (500, [-900.5] * 64)]
     odd = [(600, None), (601, []), (602, [1.0] * 63), (603, [None] * 64), (604, [math.nan] * 64), (605, [math.inf] + [0.0] * 63), (606, [1e30] * 64)]
     table = spark.createDataFrame([(i, v, "x") for i, v in rows + odd], "vec_id long, embedding array<double>, cluster string").repartition(3)
-    found, now = centroids.cluster(centroids.whole_vectors(table), 12, 3)
+    found, now = centroids.cluster(centroids.whole_vectors(table), 12, 3, sample=sample)
     want, end = by_hand(rows, 12, 3)
     assert now.tolist() == end
     assert Counter(map(tuple, found.collect())) == want

@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tidemark.llm.corpus import read_corpus
 from tidemark.session import shared_dir
@@ -130,7 +131,9 @@ def _sums(stored: DataFrame, centroids: np.ndarray, edges: np.ndarray) -> dict[i
     return {n: (row[0], list(row[1:])) for n, row in enumerate(found) if row[0]}
 
 
-def cluster(vectors: DataFrame, centroids: int = CENTROIDS, rounds: int = ROUNDS, seed: int = 2) -> tuple[DataFrame, np.ndarray]:
+def cluster(
+    vectors: DataFrame, centroids: int = CENTROIDS, rounds: int = ROUNDS, seed: int = 2, sample: int = SAMPLE
+) -> tuple[DataFrame, np.ndarray]:
     """``vec_id, cluster, distance`` (squared) of each vector, and the final centroids.
 
     ``vectors`` has ``vec_id`` and ``vector``, all of one length.  Centroids start
@@ -142,11 +145,11 @@ def cluster(vectors: DataFrame, centroids: int = CENTROIDS, rounds: int = ROUNDS
     spark = vectors.sparkSession
     shared_dir(spark)
     mark = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    first = np.array([r.vector for r in vectors.orderBy(mark, "vector").limit(max(SAMPLE, centroids)).collect()], np.int64)
+    first = np.array([r.vector for r in vectors.orderBy(mark, "vector").limit(max(sample, centroids)).collect()], np.int64)
     if not len(first):
         return vectors.select("vec_id", F.lit(0).alias("cluster"), F.lit(0).cast("long").alias("distance")), first
     edges, now = cell_edges(first), first[:centroids].copy()
-    stored = vectors.mapInArrow(_approximate(edges), vectors.select("vec_id", "vector", F.lit(b"").alias("cells")).schema).checkpoint()
+    stored = vectors.mapInArrow(_approximate(edges), StructType([*vectors.schema, StructField("cells", BinaryType())])).checkpoint()
     for _ in range(rounds):
         for n, (count, total) in _sums(stored, now, edges).items():
             now[n] = [x // count for x in total]
