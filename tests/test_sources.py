@@ -127,7 +127,7 @@ def test_ingest_replaces_good_assets_and_keeps_rejected_ones(spark, scratch_dir)
     import datetime as dt
     import json
 
-    from tidemark.plans.ingest import ingest_coin_payloads
+    from tidemark.plans.ingest import COIN_STORE_SCHEMA, ingest_coin_payloads
 
     def body(points):
         arr = [[ms, v] for ms, v in points]
@@ -154,7 +154,7 @@ def test_ingest_replaces_good_assets_and_keeps_rejected_ones(spark, scratch_dir)
     for _ in range(2):  # a rerun must give the same store
         got = ingest_coin_payloads(spark, folder2, out=out)
         assert [(r.asset, r.unix_ms, r.price) for r in got.collect()] == [("good", 1656720000000, 2.0)]
-        stored = spark.read.parquet(os.path.join(out, "history"))
+        stored = store.read_partitioned(spark, os.path.join(out, "history"), COIN_STORE_SCHEMA)
         assert sorted((r.asset, r.unix_ms, r.price) for r in stored.collect()) == [
             ("bad", 1656633600000, 5.0), ("good", 1656720000000, 2.0)]
     rejected = spark.read.parquet(os.path.join(out, "rejected")).collect()
@@ -169,10 +169,14 @@ def test_upsert_rewrites_only_the_touched_years(spark, scratch_dir):
     # Made-up ticks of one asset in two years.
     first = spark.createDataFrame([("a", 1, 1.0, 1, 2021), ("a", 2, 2.0, 1, 2022)], schema)
     store.upsert(spark, first, path, schema, ["asset", "unix_ms"], "fetched_at", ["asset", "year"], ["unix_ms"])
-    old_year = sorted(glob.glob(os.path.join(path, "asset=a", "year=2021", "*.parquet")))
-    before = {f: os.path.getmtime(f) for f in old_year}
+
+    def files(year):
+        return {f: os.path.getmtime(f) for f in glob.glob(os.path.join(path, "data", "*", "asset=a", f"year={year}", "*.parquet"))}
+
+    old, new = files(2021), files(2022)
+    assert old and new
     store.upsert(spark, spark.createDataFrame([("a", 2, 3.0, 2, 2022)], schema), path, schema,
                  ["asset", "unix_ms"], "fetched_at", ["asset", "year"], ["unix_ms"])
-    assert {f: os.path.getmtime(f) for f in sorted(glob.glob(os.path.join(path, "asset=a", "year=2021", "*.parquet")))} == before
+    assert files(2021) == old and files(2022) != new
     got = sorted(tuple(r) for r in store.read_partitioned(spark, path, schema).select("unix_ms", "price").collect())
     assert got == [(1, 1.0), (2, 3.0)]

@@ -117,7 +117,7 @@ def stock_history_current(spark: SparkSession, folder: str, store_path: str | No
     """
     use_utc(spark)
     path = store_path or f"{run_dir(spark, 'stock_history')}/history"
-    store.replace_partitions(current_stock_history(spark, folder), path, "symbol", ["date"])
+    store.replace_history(current_stock_history(spark, folder), path, "symbol", ["date"])
     return store.read_partitioned(spark, path, STOCK_HISTORY_SCHEMA).select(*STOCK_HISTORY_COLUMNS)
 
 

@@ -80,21 +80,12 @@ def _quarantine(rejected: DataFrame, key: str, path: str) -> None:
     rejected.select(key, "fetch_id", "http_status", "reason").write.mode("overwrite").parquet(path)
 
 
-def _with_emptied(history: DataFrame, ingested: DataFrame, key: str) -> DataFrame:
-    """The rows to store, with a row of NULLs for every ingested key that has none.
-
-    That row takes the place of the key's older rows; readers leave it out.
-    """
-    emptied = ingested.join(history.select(key).distinct(), key, "left_anti")
-    return history.unionByName(emptied, allowMissingColumns=True)
-
-
 def ingest_coin_payloads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Turn each coin's latest payload into stored history rows.
 
     Only each asset's latest request counts.  A bad latest payload is
     quarantined with its reason and the asset's stored history is left as
-    it was; a good one replaces that asset's partition.  Rerunning gives the
+    it was; a good one replaces that asset's partition, even by nothing.  Rerunning gives the
     same store.  Returns the ingested assets' stored rows.
     """
     use_utc(spark)
@@ -108,8 +99,8 @@ def ingest_coin_payloads(spark: SparkSession, folder: str, out: str | None = Non
     )
     path = f"{root}/history"
     ingested = latest.where(good).select("asset")
-    store.replace_partitions(_with_emptied(history, ingested, "asset"), path, "asset", ["unix_ms"])
-    stored = store.read_partitioned(spark, path, COIN_STORE_SCHEMA).where("unix_ms IS NOT NULL")
+    store.replace_history(history, path, "asset", ["unix_ms"], replaced=ingested)
+    stored = store.read_partitioned(spark, path, COIN_STORE_SCHEMA)
     return stored.join(ingested, "asset", "left_semi").select(
         "asset", "unix_ms", "price", "market_cap", "volume", "utc"
     )
@@ -131,9 +122,8 @@ def ingest_stock_payloads(spark: SparkSession, folder: str, out: str | None = No
     ordered = records.withColumn("row_index", (F.row_number().over(w) - 1).cast("int"))
     path = f"{root}/history"
     ingested = latest.where(good).select("symbol")
-    history = _with_emptied(ordered.drop("fetch_id", "requested_at"), ingested, "symbol")
-    store.replace_partitions(history, path, "symbol", ["row_index"])
-    stored = store.read_partitioned(spark, path, STOCK_STORE_SCHEMA).where("row_index IS NOT NULL")
+    store.replace_history(ordered.drop("fetch_id", "requested_at"), path, "symbol", ["row_index"], replaced=ingested)
+    stored = store.read_partitioned(spark, path, STOCK_STORE_SCHEMA)
     return stored.join(ingested, "symbol", "left_semi").select("symbol", "seq", "date", "close", "row_index")
 
 

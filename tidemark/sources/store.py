@@ -1,26 +1,36 @@
-"""Partitioned history tables on shared storage.
-
-Two write modes cover the jobs:
-
-* ``replace_partitions`` rewrites only the partitions (assets, symbols) that
-  receive rows and leaves every other partition as it was, using Spark's
-  dynamic partition overwrite.
-* ``upsert`` merges new rows into the stored rows of the touched partitions,
-  keeping per key the row with the greatest version, then rewrites those
-  partitions the same way.
-
-Both are idempotent: rerunning after a stop yields the same table, because a
-rerun recomputes the same partitions from the same inputs.  Rows are range
-partitioned on (partition columns, time key) before writing, so one hot
-asset is spread over several write tasks instead of one.  The resolved tick
-history is partitioned by (asset, year), so a later upsert of new ticks
-rewrites only the years that receive rows, not a hot asset's whole history.
+"""Partitioned history tables on shared storage that survive a stop at any moment.
+
+A stored history never changes in place.  Every write puts its partitions (an
+asset, or an asset's year) into a new folder beside the older ones.  The last
+step is a small record that names, for every partition of the table, the folder
+that holds it now; readers go by the newest complete record.  A write that stops
+before its record has changed nothing, and running it again gives the table it
+would have given.
+
+* ``replace_history`` replaces whole partitions, also by nothing;
+* ``upsert`` merges rows into the touched partitions and keeps the row with the
+  greatest version of each key;
+* ``replace_keys`` merges rows that replace the stored ones with the same keys.
+
+A table has one writer at a time.  Folders that no record names any more are
+left to the storage's retention rules, but for those a streaming run made itself.
+Rows are range partitioned on (partition columns, time) before writing, so a hot
+asset is spread over several write tasks.
+
+``replace_partitions`` writes plain partition folders in place, for exports that
+others read as files and that can be made again at any time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+#: Folder and column name of a write.
+WRITE = "write_id"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,29 +49,75 @@ def _writer(df: DataFrame, partition_cols, sort_cols):
     parts = _as_list(partition_cols)
     order = [*parts, *sort_cols]
     laid_out = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
-    return (
-        laid_out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-    )
+    return laid_out.write.partitionBy(*parts)
 
 
 def replace_partitions(
     df: DataFrame, path: str, partition_cols, sort_cols, fmt: str = "parquet", **options
 ) -> None:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it has rows for."""
-    writer = _writer(df, partition_cols, sort_cols)
+    """Write ``df`` as plain files partitioned by ``partition_cols``, replacing only the partitions it has rows for."""
+    writer = _writer(df, partition_cols, sort_cols).mode("overwrite").option("partitionOverwriteMode", "dynamic")
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.format(fmt).save(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: str, fmt: str = "parquet", **options):
-    """Read a partitioned table back with a declared schema (partition column included)."""
-    reader = spark.read.schema(schema).format(fmt)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load(path)
+def _same(a: DataFrame, b: DataFrame, columns):
+    """Equality on ``columns``, missing values included."""
+    condition = F.lit(True)
+    for c in columns:
+        condition &= a[c].eqNullSafe(b[c])
+    return condition
+
+
+def _record(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete record: the partition columns and the folder of each partition."""
+    snapshots = _list_snapshots(spark, f"{path}/commits")
+    return spark.read.parquet(snapshots[-1][2]) if snapshots else None
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of the stored history at ``path`` with a declared schema; none if nothing was committed yet."""
+    record = _record(spark, path)
+    folders = [r[0] for r in record.select(WRITE).distinct().collect()] if record else []  # writes still in use
+    if not folders:
+        return spark.createDataFrame([], schema)
+    names = [f"{path}/data/{WRITE}={x}" for x in folders]
+    rows = spark.read.schema(f"{schema}, {WRITE} string").option("basePath", f"{path}/data").parquet(*names)
+    return rows.join(record, _same(rows, record, record.columns), "left_semi").select(*StructType.fromDDL(schema).names)
+
+
+def replace_history(
+    rows: DataFrame, path: str, partition_cols, sort_cols, replaced: DataFrame | None = None, made: list[str] | None = None
+) -> None:
+    """Commit ``rows`` as the new content of their partitions.
+
+    Partitions in ``replaced`` that have no rows are emptied; all others stay.  A
+    run that lists its writes in ``made`` removes those it has superseded itself.
+    """
+    spark, parts, write = rows.sparkSession, _as_list(partition_cols), uuid.uuid4().hex
+    before = _record(spark, path)
+    folder = f"{path}/data/{WRITE}={write}"
+    _writer(rows, parts, sort_cols).parquet(folder)
+    now = spark.read.schema(rows.schema).parquet(folder).select(*parts).distinct().withColumn(WRITE, F.lit(write))
+    if before is not None:
+        gone = now.select(*parts) if replaced is None else now.select(*parts).unionByName(replaced.select(*parts))
+        now = before.join(gone, _same(before, gone, parts), "left_anti").unionByName(now)
+    versions = _list_snapshots(spark, f"{path}/commits")
+    record = commit_snapshot(now.coalesce(1), f"{path}/commits", versions[-1][0] + 1 if versions else 0)
+    if made is not None:
+        made.append(write)
+        used = {r[0] for r in spark.read.parquet(record).select(WRITE).distinct().collect()}
+        for old in [x for x in made if x not in used]:
+            made.remove(old)
+            remove_own(spark, f"{path}/data/{WRITE}={old}")
+
+
+def _touched(spark: SparkSession, new_rows: DataFrame, path: str, schema: str, partition_cols) -> DataFrame:
+    """The stored rows of the partitions that ``new_rows`` has rows for."""
+    stored = read_partitioned(spark, path, schema).select(*new_rows.columns)
+    touched = new_rows.select(*_as_list(partition_cols)).distinct()
+    return stored.join(touched, _same(stored, touched, touched.columns), "left_semi")
 
 
 def upsert(
@@ -73,33 +129,25 @@ def upsert(
     version,
     partition_cols,
     sort_cols,
+    made: list[str] | None = None,
 ) -> None:
-    """Merge ``new_rows`` into the partitioned Parquet table at ``path``.
+    """Merge ``new_rows`` into the stored history at ``path``.
 
     Per ``keys`` the row with the greatest ``version`` (a column name or a
     Column over the table's columns) wins, whether stored or new.  Only the
-    partitions that ``new_rows`` touches are read and rewritten.  The merged
-    rows are checkpointed to the shared checkpoint folder first, so the
-    overwrite never reads the files it replaces.
+    partitions that ``new_rows`` touches are read and rewritten.
     """
     from tidemark.operators.history import latest_version
 
-    columns = [c for c in new_rows.columns]
+    columns = list(new_rows.columns)
     merged = new_rows
-    exists = path_exists(spark, path)
-    if exists:
-        parts = _as_list(partition_cols)
-        stored = read_partitioned(spark, path, schema).select(*columns)
-        touched = new_rows.select(*parts).distinct()
-        stored = stored.join(touched, parts, "left_semi")
-        merged = stored.unionByName(new_rows)
+    if _record(spark, path) is not None:
+        merged = _touched(spark, new_rows, path, schema, partition_cols).unionByName(new_rows)
     order = F.col(version) if isinstance(version, str) else version
     value_cols = [c for c in columns if c not in keys]
     resolved = latest_version(merged, keys, order, value_cols).select(*columns)
-    # Reliable checkpoint: the write below must not read the files it replaces,
-    # and range partitioning samples the rows once more before writing.
-    resolved = resolved.checkpoint(eager=True)
-    replace_partitions(resolved, path, partition_cols, sort_cols)
+    # Range partitioning samples the rows once more before writing.
+    replace_history(resolved.checkpoint(eager=True), path, partition_cols, sort_cols, made=made)
 
 
 def replace_keys(
@@ -110,23 +158,18 @@ def replace_keys(
     keys,
     partition_cols,
     sort_cols,
+    made: list[str] | None = None,
 ) -> None:
     """Merge ``new_rows`` so that their keys replace the stored rows with the same keys.
 
     Used by streaming sinks whose incoming rows are already the latest
     value of each changed key (a stateful aggregate in update mode).
     """
-    columns = list(new_rows.columns)
     merged = new_rows
-    if path_exists(spark, path):
-        parts = _as_list(partition_cols)
-        stored = read_partitioned(spark, path, schema).select(*columns)
-        touched = new_rows.select(*parts).distinct()
-        stored = stored.join(touched, parts, "left_semi")
-        kept = stored.join(new_rows.select(*keys), list(keys), "left_anti")
+    if _record(spark, path) is not None:
+        kept = _touched(spark, new_rows, path, schema, partition_cols).join(new_rows.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(new_rows)
-    merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, partition_cols, sort_cols)
+    replace_history(merged.checkpoint(eager=True), path, partition_cols, sort_cols, made=made)
 
 
 SNAPSHOT_PREFIX = "v="
@@ -167,8 +210,6 @@ def commit_snapshot(df: DataFrame, root: str, version: int) -> str:
     newest folder of the highest version wins, and replays of a
     deterministic step are equal.
     """
-    import uuid
-
     path = f"{root}/{SNAPSHOT_PREFIX}{version:012d}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
     return path
@@ -183,10 +224,3 @@ def remove_own(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The partitioned table at ``path``, or an empty table if nothing was written yet."""
-    if path_exists(spark, path):
-        return read_partitioned(spark, path, schema)
-    return spark.createDataFrame([], schema)

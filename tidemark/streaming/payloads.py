@@ -33,6 +33,8 @@ def stream_coin_payload_ingest(
     payloads = table_stream(spark, folder, "coin_payloads", pattern, max_files_per_trigger)
     history, quarantine = f"{root}/history", f"{root}/quarantine"
 
+    made, made_rejected = [], []
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, root, batch_id) as staged:
             good = P.is_good(F.col("http_status"), F.col("body"), "coin")
@@ -40,12 +42,13 @@ def stream_coin_payload_ingest(
                 P.rejection_reason(F.col("http_status"), F.col("body"), "coin"), F.lit("missing_data")
             )
             rejected = staged.where(~good).select("asset", "fetch_id", "http_status", reason.alias("reason"))
-            store.replace_keys(spark, rejected, quarantine, QUARANTINE_SCHEMA, ["fetch_id"], "asset", ["fetch_id"])
+            store.replace_keys(spark, rejected, quarantine, QUARANTINE_SCHEMA, ["fetch_id"], "asset", ["fetch_id"],
+                               made=made_rejected)
             rows = coin_upsert_rows(staged)
             store.upsert(spark, rows, history, COIN_UPSERT_SCHEMA, ["asset", "unix_ms"], request_version(),
-                         "asset", ["unix_ms"])
+                         "asset", ["unix_ms"], made=made)
 
     run_until_caught_up(payloads, sink, f"{root}/checkpoint", mode="append")
-    return store.read_or_empty(spark, history, COIN_UPSERT_SCHEMA).select(
+    return store.read_partitioned(spark, history, COIN_UPSERT_SCHEMA).select(
         "asset", "unix_ms", "price", "market_cap", "volume", "fetch_id"
     )

@@ -5,7 +5,9 @@ any order), keeps per-key state with a stateful aggregation, and upserts the
 keys that changed in every micro-batch into a stored table through
 ``foreachBatch``.  Progress and aggregation state live in the query's
 checkpoint folder; the stored tables are merged idempotently, so a batch
-replayed after a stop writes the same rows again and never duplicates them.
+replayed after a stop writes the same rows again and never duplicates them.  A
+merge takes effect with its last step (see ``tidemark.sources.store``), so a stop
+loses nothing, and each run removes the versions that it has superseded itself.
 
 No watermark is set: late rows and revisions must count however late they
 arrive, so state is kept per key (asset, asset and day, symbol and day),
@@ -120,13 +122,14 @@ def stream_latest_ticks(
         F.max_by(F.struct("unix_ms", *COIN_VALUES, "utc"), F.struct("unix_ms", "fetched_at")).alias("_t")
     ).select("asset", "_t.unix_ms", *[finite(F.col(f"_t.{c}")).alias(c) for c in COIN_VALUES], "_t.utc")
     path = f"{root}/latest"
+    made: list[str] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, root, batch_id) as rows:
-            store.replace_keys(spark, rows, path, LATEST_SCHEMA, ["asset"], "asset", ["unix_ms"])
+            store.replace_keys(spark, rows, path, LATEST_SCHEMA, ["asset"], "asset", ["unix_ms"], made=made)
 
     run_until_caught_up(latest, sink, f"{root}/checkpoint")
-    return store.read_or_empty(spark, path, LATEST_SCHEMA).select(
+    return store.read_partitioned(spark, path, LATEST_SCHEMA).select(
         "asset", "unix_ms", "price", "market_cap", "volume", "utc"
     )
 
@@ -140,20 +143,21 @@ def stream_daily_first_ticks(
     root = _roots(spark, out, "stream_daily_first_ticks")
     ticks = table_stream(spark, folder, "coin_ticks", pattern, max_files_per_trigger)
     path = f"{root}/daily"
+    made: list[str] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, root, batch_id) as rows:
-            store.replace_keys(spark, rows, path, DAILY_SCHEMA, ["asset", "date"], "asset", ["date"])
+            store.replace_keys(spark, rows, path, DAILY_SCHEMA, ["asset", "date"], "asset", ["date"], made=made)
 
     run_until_caught_up(daily_first_tick_stream(ticks), sink, f"{root}/checkpoint")
-    return store.read_or_empty(spark, path, DAILY_SCHEMA).select(
+    return store.read_partitioned(spark, path, DAILY_SCHEMA).select(
         "asset", "date", "unix_ms", "price", "market_cap", "volume"
     )
 
 
-def _touched_daily(spark: SparkSession, batch: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def _touched_daily(spark: SparkSession, batch: DataFrame, path: str, made: list[str]) -> tuple[DataFrame, DataFrame]:
     """Upsert the changed days, then return (touched assets, their whole stored daily rows)."""
-    store.replace_keys(spark, batch, path, DAILY_SCHEMA, ["asset", "date"], "asset", ["date"])
+    store.replace_keys(spark, batch, path, DAILY_SCHEMA, ["asset", "date"], "asset", ["date"], made=made)
     touched = batch.select("asset").distinct()
     daily = store.read_partitioned(spark, path, DAILY_SCHEMA).join(touched, "asset", "left_semi")
     return touched, daily
@@ -174,18 +178,20 @@ def stream_drawdown_monitor(
     root = _roots(spark, out, "stream_drawdown_monitor")
     ticks = table_stream(spark, folder, "coin_ticks", pattern, max_files_per_trigger)
     daily_path, monitor_path = f"{root}/daily", f"{root}/monitor"
+    made: list[str] = []
+    made_daily: list[str] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, root, batch_id) as rows:
-            _, daily = _touched_daily(spark, rows, daily_path)
+            _, daily = _touched_daily(spark, rows, daily_path, made_daily)
             summary = D.current_drawdown(daily.select("asset", "date", "price"))
             summary = summary.withColumn(
                 "breached", F.coalesce(F.col("percent_drawdown") > F.lit(threshold), F.lit(False))
             ).select("asset", "current_price", "ath_price", "percent_drawdown", "breached")
-            store.replace_keys(spark, summary, monitor_path, MONITOR_SCHEMA, ["asset"], "asset", [])
+            store.replace_keys(spark, summary, monitor_path, MONITOR_SCHEMA, ["asset"], "asset", [], made=made)
 
     run_until_caught_up(daily_first_tick_stream(ticks), sink, f"{root}/checkpoint")
-    return store.read_or_empty(spark, monitor_path, MONITOR_SCHEMA).select(
+    return store.read_partitioned(spark, monitor_path, MONITOR_SCHEMA).select(
         "asset", "current_price", "ath_price", "percent_drawdown", "breached"
     )
 
@@ -206,10 +212,11 @@ def stream_drawdown_crossings(
     daily_path, events_root = f"{root}/daily", f"{root}/events"
 
     made: list[str] = []
+    made_daily: list[str] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, root, batch_id) as rows:
-            touched, daily = _touched_daily(spark, rows, daily_path)
+            touched, daily = _touched_daily(spark, rows, daily_path, made_daily)
             curve = D.drawdown_curve(daily.select("asset", "date", "price"))
             fresh = D.drawdown_crossings(curve, threshold)
             previous = store.latest_snapshot(spark, events_root, CROSSING_SCHEMA)
@@ -243,12 +250,13 @@ def stream_stock_history(
         F.col("_b.fetched_at").alias("fetched_at"),
     )
     path = f"{root}/history"
+    made: list[str] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, root, batch_id) as rows:
-            store.replace_keys(spark, rows, path, STOCK_SCHEMA, ["symbol", "date"], "symbol", ["date"])
+            store.replace_keys(spark, rows, path, STOCK_SCHEMA, ["symbol", "date"], "symbol", ["date"], made=made)
 
     run_until_caught_up(current, sink, f"{root}/checkpoint")
-    return store.read_or_empty(spark, path, STOCK_SCHEMA).select(
+    return store.read_partitioned(spark, path, STOCK_SCHEMA).select(
         "symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "change_percent", "fetched_at"
     )
