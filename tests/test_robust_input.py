@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_folder
 from tidemark.functions import utc_day, utc_text
+from tidemark.operators import history, quality
 from tidemark.plans.ingest import ingest_coin_payloads
 from tidemark.plans.quality import coin_tick_quarantine
 from tidemark.sources import payloads
@@ -50,6 +51,32 @@ def test_damaged_payloads(spark):
     assert [(r.date, r.close, r.volume) for r in bars] == [("2024-01-02", 1.5, None)]
 
 
+def test_good_payloads_may_hold_an_error_key(spark):
+    # made-up bodies
+    arrays = '"prices": [], "market_caps": [], "total_volumes": []'
+    bodies = [f'{{{arrays}, "error": "x"}}', f'{{"error": null, {arrays}}}', '{"prices": [], "error": null}', "{}", f'{{{arrays}}}{{}}', '{"prices": 1}']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "n long, body string")
+    reason = payloads.rejection_reason(F.lit(200), F.col("body"), "coin")
+    found = [r[0] for r in rows.orderBy("n").select(reason).collect()]
+    assert found == [None, None, "error_body", "missing_data", "unparseable", "missing_data"]
+
+
+def test_ticks_in_another_unit(spark):
+    """A time in nanoseconds is bad, doesn't stop the checks, and its price is no high."""
+    kinds = "asset string, unix_ms long, price double, market_cap double, volume double, utc string, fetched_at timestamp"
+    when = dt.datetime(2024, 1, 2)
+    ticks = spark.createDataFrame([("a", 1_704_067_200_000, 1.0, 1.0, 1.0, "2024-01-01 00:00:00", when), ("a", 1_704_067_200_000_000_000, 9.0, 1.0, 1.0, "", when)], kinds)
+    found = {r.price: r.reasons for r in quality.flag_rows(ticks, quality.coin_tick_checks()).collect()}
+    assert found == {1.0: [], 9.0: ["utc_mismatch", "bad_time"]}
+    assert [r.price for r in history.coin_daily(ticks).collect()] == [1.0]
+
+
+def test_infinite_stock_prices_stay(spark):
+    bars = read_table(spark, data_folder("sf0.001"), "stock_bars").limit(1)
+    row = history.stock_current(bars.withColumns({"open": F.lit(float("inf")), "close": F.lit(float("nan"))})).first()
+    assert row.open == float("inf") and row.close is None
+
+
 def test_an_empty_latest_payload_empties_the_history(spark, scratch_dir):
     # made-up payloads: a point first, then none
     kinds = "fetch_id long, asset string, requested_at timestamp, http_status int, body string"

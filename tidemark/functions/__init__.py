@@ -4,6 +4,7 @@ from tidemark.functions.scalars import (
     breach_fixed,
     breach_sigma,
     finite,
+    number,
     parse_day,
     percent_encode,
     rate_of_change,
@@ -17,6 +18,7 @@ __all__ = [
     "breach_fixed",
     "breach_sigma",
     "finite",
+    "number",
     "parse_day",
     "percent_encode",
     "rate_of_change",

@@ -23,6 +23,12 @@ def finite(c) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(INF)), F.lit(None)).otherwise(c)
 
 
+def number(c) -> Column:
+    """The value, or NULL where it is NaN; infinities stay."""
+    c = _col(c)
+    return F.when(~F.isnan(c), c)
+
+
 def _in_calendar(unix_ms) -> Column:
     """Epoch milliseconds, or NULL where they lie outside years 1 to 9999 (a time in another unit)."""
     c = _col(unix_ms)

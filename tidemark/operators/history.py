@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import finite, parse_day, utc_day
+from tidemark.functions import finite, number, parse_day, utc_day
 
 COIN_VALUES = ("price", "market_cap", "volume")
 STOCK_VALUES = ("open", "high", "low", "close", "adj_close")
@@ -70,11 +70,12 @@ def coin_daily(ticks: DataFrame) -> DataFrame:
     Per asset and UTC day, the tick with the smallest unix_ms, in its latest
     version, values kept even when NULL.  Resolving versions and picking the
     first tick happen in one aggregation, i.e. one shuffle on (asset, date).
+    Ticks whose time is in another unit have no day and are left out.
 
     Columns: asset, date, unix_ms, price, market_cap, volume.
     """
     first = (
-        ticks.withColumn("date", utc_day("unix_ms"))
+        ticks.withColumn("date", utc_day("unix_ms")).where("date IS NOT NULL")
         .groupBy("asset", "date")
         .agg(
             F.min_by(F.struct("unix_ms", *COIN_VALUES), _tick_order(True)).alias("_t")
@@ -92,7 +93,7 @@ def coin_day_bounds(ticks: DataFrame) -> DataFrame:
     """
     values = F.struct("unix_ms", *[finite(c).alias(c) for c in COIN_VALUES])
     return (
-        ticks.withColumn("date", utc_day("unix_ms"))
+        ticks.withColumn("date", utc_day("unix_ms")).where("date IS NOT NULL")
         .groupBy("asset", "date")
         .agg(
             F.min_by(values, _tick_order(True)).alias("first"),
@@ -118,7 +119,8 @@ def coin_latest_tick(ticks: DataFrame) -> DataFrame:
 def stock_current(bars: DataFrame) -> DataFrame:
     """Current stock history: one bar per symbol and valid day, latest fetched.
 
-    Bars whose date text is not a valid ``yyyy-MM-dd`` day are left out.
+    Bars whose date text is not a valid ``yyyy-MM-dd`` day are left out.  NaN
+    becomes NULL.
     Columns: symbol, date, open, high, low, close, adj_close, volume,
     change_percent, fetched_at.
     """
@@ -129,7 +131,7 @@ def stock_current(bars: DataFrame) -> DataFrame:
         "fetched_at",
         [*STOCK_VALUES, "volume", "change_percent", "fetched_at"],
     )
-    return clean_values(current, [*STOCK_VALUES, "change_percent"])
+    return current.withColumns({c: number(c) for c in [*STOCK_VALUES, "change_percent"]})
 
 
 def with_row_index(df: DataFrame, partition, order) -> DataFrame:

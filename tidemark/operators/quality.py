@@ -23,13 +23,12 @@ def reasons(checks: dict[str, Column]) -> Column:
 
 def coin_tick_checks() -> dict[str, Column]:
     price, cap, vol = F.col("price"), F.col("market_cap"), F.col("volume")
-    tick_time = F.timestamp_millis(F.col("unix_ms"))
     return {
         "bad_price": price.isNull() | _bad_number(price) | (price <= F.lit(0.0)),
         "bad_market_cap": _bad_number(cap) | (cap < F.lit(0.0)),
         "bad_volume": _bad_number(vol) | (vol < F.lit(0.0)),
         "utc_mismatch": ~F.coalesce(F.col("utc") == utc_text("unix_ms"), F.lit(False)),
-        "bad_time": (tick_time > F.col("fetched_at")) | (F.col("unix_ms") < F.lit(EARLIEST_TICK_MS)),
+        "bad_time": (F.col("unix_ms") * F.lit(1000).cast("decimal(4,0)") > F.unix_micros("fetched_at")) | (F.col("unix_ms") < F.lit(EARLIEST_TICK_MS)),
     }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tidemark.functions import parse_day, percent_encode, utc_text
 from tidemark.session import run_dir, use_utc
 from tidemark.sources import payloads as P
 from tidemark.sources import store
+from tidemark.sources.fetch import Transport, fetch_missing
 from tidemark.tables import read_table
 
 COIN_STORE_SCHEMA = (
@@ -68,18 +71,46 @@ def _classified_latest(payloads: DataFrame, key: str, feed: str) -> DataFrame:
     keys all read the same classified rows instead of rescanning payloads.
     """
     latest = P.latest_request(payloads, key)
-    good = P.is_good(F.col("http_status"), F.col("body"), feed)
-    reason = P.rejection_reason(F.col("http_status"), F.col("body"), feed)
-    classified = latest.withColumns(
-        {"_good": good, "reason": F.when(~good, F.coalesce(reason, F.lit("missing_data")))}
-    )
-    return classified.checkpoint(eager=True)
+    status, body = F.col("http_status"), F.col("body")
+    classified = latest.withColumn("_good", P.is_good(status, body, feed))
+    return classified.withColumn("reason", F.when(~F.col("_good"), P.bad_reason(status, body))).checkpoint(eager=True)
 
 
 def _quarantine(rejected: DataFrame, key: str, path: str) -> None:
     rejected.select(key, "fetch_id", "http_status", "reason").write.mode("overwrite").parquet(path)
 
 
+def store_coin_payloads(payloads: DataFrame, root: str) -> DataFrame:
+    """Replace the history below ``root`` of every coin whose latest payload is good; returns those coins.
+
+    The others are quarantined under ``rejected`` and keep what they have.
+    """
+    use_utc(payloads.sparkSession)
+    latest = _classified_latest(payloads, "asset", "coin")
+    good = F.col("_good")
+    _quarantine(latest.where(~good), "asset", f"{root}/rejected")
+    rows = P.coin_rows(P.coin_points(latest.where(good), checked=True))
+    history = rows.select(
+        "asset", "unix_ms", "price", "market_cap", "volume", utc_text("unix_ms").alias("utc")
+    )
+    ingested = latest.where(good).select("asset")
+    store.replace_history(history, f"{root}/history", "asset", ["unix_ms"], replaced=ingested)
+    return ingested
+
+
+def store_stock_payloads(payloads: DataFrame, root: str) -> DataFrame:
+    """As ``store_coin_payloads`` for stocks, in date order with the provider's other fields."""
+    latest = _classified_latest(payloads, "symbol", "stock")
+    good = F.col("_good")
+    _quarantine(latest.where(~good), "symbol", f"{root}/rejected")
+    records = P.stock_records(latest.where(good), checked=True).withColumn("date", parse_day("date"))
+    w = Window.partitionBy("symbol").orderBy(F.col("date").asc_nulls_last(), F.col("seq"))
+    ordered = records.withColumn("row_index", (F.row_number().over(w) - 1).cast("int"))
+    ingested = latest.where(good).select("symbol")
+    store.replace_history(ordered.drop("fetch_id", "requested_at"), f"{root}/history", "symbol", ["row_index"], replaced=ingested)
+    return ingested
+
+
 def ingest_coin_payloads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Turn each coin's latest payload into stored history rows.
 
@@ -88,19 +119,9 @@ def ingest_coin_payloads(spark: SparkSession, folder: str, out: str | None = Non
     it was; a good one replaces that asset's partition, even by nothing.  Rerunning gives the
     same store.  Returns the ingested assets' stored rows.
     """
-    use_utc(spark)
     root = out or run_dir(spark, "coin_ingest")
-    latest = _classified_latest(_coin_payloads(spark, folder), "asset", "coin")
-    good = F.col("_good")
-    _quarantine(latest.where(~good), "asset", f"{root}/rejected")
-    rows = P.coin_rows(P.coin_points(latest.where(good)))
-    history = rows.select(
-        "asset", "unix_ms", "price", "market_cap", "volume", utc_text("unix_ms").alias("utc")
-    )
-    path = f"{root}/history"
-    ingested = latest.where(good).select("asset")
-    store.replace_history(history, path, "asset", ["unix_ms"], replaced=ingested)
-    stored = store.read_partitioned(spark, path, COIN_STORE_SCHEMA)
+    ingested = store_coin_payloads(_coin_payloads(spark, folder), root)
+    stored = store.read_partitioned(spark, f"{root}/history", COIN_STORE_SCHEMA)
     return stored.join(ingested, "asset", "left_semi").select(
         "asset", "unix_ms", "price", "market_cap", "volume", "utc"
     )
@@ -114,16 +135,8 @@ def ingest_stock_payloads(spark: SparkSession, folder: str, out: str | None = No
     Returns ``symbol, seq, date, close, row_index`` of the ingested symbols.
     """
     root = out or run_dir(spark, "stock_ingest")
-    latest = _classified_latest(_stock_payloads(spark, folder), "symbol", "stock")
-    good = F.col("_good")
-    _quarantine(latest.where(~good), "symbol", f"{root}/rejected")
-    records = P.stock_records(latest.where(good)).withColumn("date", parse_day("date"))
-    w = Window.partitionBy("symbol").orderBy(F.col("date").asc_nulls_last(), F.col("seq"))
-    ordered = records.withColumn("row_index", (F.row_number().over(w) - 1).cast("int"))
-    path = f"{root}/history"
-    ingested = latest.where(good).select("symbol")
-    store.replace_history(ordered.drop("fetch_id", "requested_at"), path, "symbol", ["row_index"], replaced=ingested)
-    stored = store.read_partitioned(spark, path, STOCK_STORE_SCHEMA)
+    ingested = store_stock_payloads(_stock_payloads(spark, folder), root)
+    stored = store.read_partitioned(spark, f"{root}/history", STOCK_STORE_SCHEMA)
     return stored.join(ingested, "symbol", "left_semi").select("symbol", "seq", "date", "close", "row_index")
 
 
@@ -134,7 +147,7 @@ def coin_upsert_rows(payloads: DataFrame) -> DataFrame:
     by asset only: every upsert touches all of the asset's years anyway.
     """
     good = payloads.where(P.is_good(F.col("http_status"), F.col("body"), "coin"))
-    rows = P.coin_rows(P.coin_points(good))
+    rows = P.coin_rows(P.coin_points(good, checked=True))
     from tidemark.operators.history import latest_version
 
     return latest_version(
@@ -165,7 +178,7 @@ def stock_upsert_rows(payloads: DataFrame) -> DataFrame:
     date does not parse are dropped.
     """
     good = payloads.where(P.is_good(F.col("http_status"), F.col("body"), "stock"))
-    records = P.stock_records(good).withColumn("date", parse_day("date")).where(F.col("date").isNotNull())
+    records = P.stock_records(good, checked=True).withColumn("date", parse_day("date")).where(F.col("date").isNotNull())
     version = F.struct(F.col("requested_at"), F.col("fetch_id"), -F.col("seq"))
     picked = records.groupBy("symbol", "date").agg(
         F.max_by(F.struct("close", "fetch_id", "requested_at"), version).alias("_r")
@@ -184,6 +197,41 @@ def stock_payload_upsert(spark: SparkSession, folder: str, store_path: str | Non
     )
 
 
+def refresh_coin_histories(
+    requests: DataFrame, transport: Transport, root: str, run: str | None = None, **fetching
+) -> DataFrame:
+    """Fetch the history of every requested coin and replace the stored ones below ``root``.
+
+    ``requests`` has ``asset, feed, url``.  Raw answers are stored under
+    ``answers`` before anything is parsed; a refresh that stopped goes on from
+    them when it is called with the same ``run`` again.  Coins whose request
+    failed keep their history.  Returns the whole store, with ``refreshed`` for
+    rows that came with this run.  ``fetching`` goes to ``fetch_missing``.
+    """
+    spark = requests.sparkSession
+    answers = fetch_missing(requests, transport, f"{root}/answers/run={run or uuid.uuid4().hex}", **fetching)
+    ingested = store_coin_payloads(answers, root)
+    stored = store.read_partitioned(spark, f"{root}/history", COIN_STORE_SCHEMA)
+    return _with_refreshed(stored, ingested, "asset")
+
+
+def refresh_stock_histories(
+    requests: DataFrame, transport: Transport, root: str, run: str | None = None, **fetching
+) -> DataFrame:
+    """As ``refresh_coin_histories`` for stock symbols; histories are in date order."""
+    spark = requests.sparkSession
+    answers = fetch_missing(requests, transport, f"{root}/answers/run={run or uuid.uuid4().hex}", **fetching)
+    ingested = store_stock_payloads(answers.withColumnRenamed("asset", "symbol"), root)
+    stored = store.read_partitioned(spark, f"{root}/history", STOCK_STORE_SCHEMA)
+    return _with_refreshed(stored, ingested, "symbol")
+
+
+def _with_refreshed(stored: DataFrame, ingested: DataFrame, key: str) -> DataFrame:
+    """``stored`` with a flag for the rows of ``ingested`` keys, of which there is one row each."""
+    flagged = stored.join(ingested.withColumn("refreshed", F.lit(True)), key, "left")
+    return flagged.withColumn("refreshed", F.coalesce("refreshed", F.lit(False)))
+
+
 def assets_without_payload(spark: SparkSession, folder: str) -> DataFrame:
     """Active assets whose feed returned no usable payload, with request count and last status."""
     coin = _coin_payloads(spark, folder).select(

@@ -11,6 +11,10 @@ executor's environment) and never stored in a column.
 from __future__ import annotations
 
 import os
+import random
+import time
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 from urllib.parse import quote
 
@@ -18,7 +22,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PAYLOAD_SCHEMA = "asset string, feed string, url string, requested_at timestamp, http_status int, body string"
+from tidemark.sources.store import path_exists
+
+#: What a request is sent with: a URL; what comes back: the HTTP status and the body.
+Transport = Callable[[str], tuple[int, str | None]]
+#: HTTP statuses of failures that may pass, and 599 for no answer at all.
+PASSING = (408, 425, 429, 500, 502, 503, 504, 599)
+ANSWER_SCHEMA = "fetch_id bigint, asset string, requested_at timestamp, http_status int, body string"
+PAYLOAD_SCHEMA = "fetch_id bigint, asset string, feed string, url string, requested_at timestamp, http_status int, body string"
 
 
 class HttpTransport:
@@ -71,35 +82,67 @@ class DirectoryTransport:
             return 200, handle.read()
 
 
-def fetch_payloads(requests: DataFrame, transport, tasks: int) -> DataFrame:
+def call_until_answered(transport: Transport, url: str, attempts: int, pause: float) -> tuple[int, str | None]:
+    """The transport's answer, asked for again while the failure may pass.
+
+    Pauses start at ``pause`` seconds and double; each is lengthened by up to as
+    much again, so that tasks don't return to a busy API all at once.
+    """
+    for attempt in range(attempts):
+        status, body = transport(url)
+        if status not in PASSING or attempt == attempts - 1:
+            break
+        time.sleep(pause * 2**attempt * (1 + random.random()))
+    return int(status), body
+
+
+def fetch_payloads(requests: DataFrame, transport: Transport, tasks: int, attempts: int = 5, pause: float = 1.0) -> DataFrame:
     """Call ``transport`` for every request row (``asset, feed, url``), spread over ``tasks``.
 
     Returns ``fetch_id, asset, feed, url, requested_at, http_status, body``;
-    fetch_id is unique per response.  Store the result before parsing it, so
-    a recomputed plan never calls the APIs again.
+    fetch_id is unique across runs.  A request that fails for a reason that may
+    pass (``PASSING``) is sent up to ``attempts`` times.  Store the result before
+    parsing it, so a recomputed plan never calls the APIs again.
     """
 
     def call(batches):
         for batch in batches:
-            stamps, statuses, bodies = [], [], []
+            stamps, answers = [], []
             for url in batch["url"]:
                 stamps.append(datetime.now(timezone.utc))
-                status, body = transport(url)
-                statuses.append(int(status))
-                bodies.append(body)
+                answers.append(call_until_answered(transport, url, attempts, pause))
             yield pd.DataFrame(
                 {
+                    "fetch_id": [uuid.uuid4().int >> 65 for _ in answers],
                     "asset": batch["asset"],
                     "feed": batch["feed"],
                     "url": batch["url"],
                     "requested_at": pd.to_datetime(stamps, utc=True),
-                    "http_status": pd.Series(statuses, dtype="int32"),
-                    "body": bodies,
+                    "http_status": pd.Series([status for status, _ in answers], dtype="int32"),
+                    "body": [body for _, body in answers],
                 }
             )
 
-    spread = requests.select("asset", "feed", "url").repartition(tasks)
-    fetched = spread.mapInPandas(call, PAYLOAD_SCHEMA)
-    return fetched.withColumn("fetch_id", F.monotonically_increasing_id()).select(
-        "fetch_id", "asset", "feed", "url", "requested_at", "http_status", "body"
-    )
+    return requests.select("asset", "feed", "url").repartition(tasks).mapInPandas(call, PAYLOAD_SCHEMA)
+
+
+def fetch_missing(
+    requests: DataFrame, transport: Transport, path: str, tasks: int | None = None, wave: int = 10_000, **retries
+) -> DataFrame:
+    """Fetch what isn't stored at ``path`` yet, store it, and return all stored answers.
+
+    Requests go out in waves of about ``wave``, each stored when it is complete,
+    so a run that stops repeats one wave at most.  Columns: ``fetch_id, asset,
+    requested_at, http_status, body``.
+    """
+    spark = requests.sparkSession
+    tasks = tasks or spark.sparkContext.defaultParallelism
+    waves = -(-requests.count() // wave)
+    of_wave = F.pmod(F.xxhash64("asset"), F.lit(max(waves, 1)))
+    for n in range(waves):
+        due = requests.where(of_wave == n)
+        if path_exists(spark, path):
+            due = due.join(spark.read.schema(ANSWER_SCHEMA).parquet(path), "asset", "left_anti")
+        fetched = fetch_payloads(due, transport, tasks, **retries)
+        fetched.select("fetch_id", "asset", "requested_at", "http_status", "body").write.mode("append").parquet(path)
+    return spark.read.schema(ANSWER_SCHEMA).parquet(path) if waves else spark.createDataFrame([], ANSWER_SCHEMA)

@@ -52,40 +52,44 @@ def object_keys(body: Column) -> Column:
 
 
 def required_arrays(body: Column, feed: str) -> Column:
-    """True when every array the feed needs is present as an array."""
-    if feed == "coin":
-        parsed = F.from_json(body, COIN_BODY)
-        present = [parsed[f].isNotNull() for f in COIN_FIELDS]
-        ok = present[0] & present[1] & present[2]
-    else:
-        ok = F.from_json(body, STOCK_BODY)["historical"].isNotNull()
-    return F.coalesce(ok & object_keys(body).isNotNull(), F.lit(False))
+    """True when the body is one JSON object with every array that the feed needs.
+
+    The body, which can hold a whole history, is parsed once: as the only item of
+    an array, so nothing can follow it.
+    """
+    fields = COIN_FIELDS if feed == "coin" else ("historical",)
+    kind = f"array<struct<{', '.join(f'{f}: array<string>' for f in fields)}>>"
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), kind, {"allowSingleQuotes": "false"})
+    present = F.forall(items, lambda x: F.forall(F.array(*[x[f].isNotNull() for f in fields]), lambda y: y))
+    return F.coalesce((F.size(items) == 1) & present, F.lit(False))
 
 
 def is_good(status: Column, body: Column, feed: str) -> Column:
-    """HTTP 200 and a JSON object with the feed's required arrays."""
+    """HTTP 200 and a JSON object with the feed's required arrays, whatever else it holds."""
     return F.coalesce((status == F.lit(200)) & required_arrays(body, feed), F.lit(False))
 
 
-def rejection_reason(status: Column, body: Column, feed: str) -> Column:
-    """First failing check, or NULL for a good payload.
+def bad_reason(status: Column, body: Column) -> Column:
+    """What is wrong with a payload that isn't good.
 
-    http_error (status not 200), unparseable (NULL or invalid JSON),
-    error_body (an ``error`` or ``Error Message`` key), missing_data (a
-    required array absent or not an array; ``{}`` included).
+    The first that applies: http_error (status not 200), unparseable (NULL or
+    invalid JSON), error_body (an ``error`` or ``Error Message`` key), missing_data
+    (a required array absent or not an array; ``{}`` included).
     """
-    keys = object_keys(body)
-    has_error = F.coalesce(
-        F.exists(keys, lambda k: k.isin(*ERROR_KEYS)), F.lit(False)
-    )
+    has_error = F.coalesce(F.exists(object_keys(body), lambda k: k.isin(*ERROR_KEYS)), F.lit(False))
     return (
         F.when(status != F.lit(200), F.lit("http_error"))
         .when(body.isNull() | ~is_json(body), F.lit("unparseable"))
         .when(has_error, F.lit("error_body"))
-        .when(~required_arrays(body, feed), F.lit("missing_data"))
+        .otherwise(F.lit("missing_data"))
     )
 
 
+def rejection_reason(status: Column, body: Column, feed: str) -> Column:
+    """Why a payload can't be ingested (see ``bad_reason``), or NULL for a good one."""
+    return F.when(~is_good(status, body, feed), bad_reason(status, body))
+
+
 def latest_request(payloads: DataFrame, key: str) -> DataFrame:
     """Each key's latest request (greatest requested_at, then greatest fetch_id).
 
@@ -98,14 +102,18 @@ def latest_request(payloads: DataFrame, key: str) -> DataFrame:
     return payloads.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
 
 
-def coin_points(payloads: DataFrame) -> DataFrame:
+def _parseable() -> Column:
+    return (F.col("http_status") == 200) & object_keys(F.col("body")).isNotNull()
+
+
+def coin_points(payloads: DataFrame, checked: bool = False) -> DataFrame:
     """One row per element of each present coin array of parseable 200 payloads.
 
     Columns: fetch_id, asset, field, ordinal, unix_ms, value (plus
     requested_at).  Elements that are not two-item arrays give NULL
-    unix_ms and value.
+    unix_ms and value.  ``checked`` payloads are known to be good.
     """
-    usable = payloads.where((F.col("http_status") == 200) & object_keys(F.col("body")).isNotNull())
+    usable = payloads if checked else payloads.where(_parseable())
     parsed = F.from_json(F.col("body"), COIN_BODY)
     fields = F.array(*[F.struct(F.lit(f).alias("field"), parsed[f].alias("items")) for f in COIN_FIELDS])
     per_field = usable.select(
@@ -144,14 +152,15 @@ def coin_rows(points: DataFrame) -> DataFrame:
     )
 
 
-def stock_records(payloads: DataFrame) -> DataFrame:
+def stock_records(payloads: DataFrame, checked: bool = False) -> DataFrame:
     """One row per element of ``historical`` of parseable 200 payloads.
 
     Columns: fetch_id, symbol, requested_at, seq, date, open, high, low,
     close, adj_close, volume, change_percent, label.  Text fields are kept
-    as given; numbers are NULL when absent or NULL.
+    as given; numbers are NULL when absent or NULL.  ``checked`` payloads are
+    known to be good.
     """
-    usable = payloads.where((F.col("http_status") == 200) & object_keys(F.col("body")).isNotNull())
+    usable = payloads if checked else payloads.where(_parseable())
     parsed = F.from_json(F.col("body"), STOCK_BODY)
     elements = usable.where(parsed["historical"].isNotNull()).select(
         "fetch_id", "symbol", "requested_at",

@@ -38,9 +38,7 @@ def stream_coin_payload_ingest(
     def sink(batch: DataFrame, batch_id: int) -> None:
         with Staged(batch, root, batch_id) as staged:
             good = P.is_good(F.col("http_status"), F.col("body"), "coin")
-            reason = F.coalesce(
-                P.rejection_reason(F.col("http_status"), F.col("body"), "coin"), F.lit("missing_data")
-            )
+            reason = P.bad_reason(F.col("http_status"), F.col("body"))
             rejected = staged.where(~good).select("asset", "fetch_id", "http_status", reason.alias("reason"))
             store.replace_keys(spark, rejected, quarantine, QUARANTINE_SCHEMA, ["fetch_id"], "asset", ["fetch_id"],
                                made=made_rejected)

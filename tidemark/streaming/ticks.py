@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import finite, parse_day, utc_day
+from tidemark.functions import finite, number, parse_day, utc_day
 from tidemark.operators import drawdown as D
 from tidemark.operators.history import COIN_VALUES, STOCK_VALUES
 from tidemark.session import run_dir, use_utc
@@ -99,7 +99,7 @@ def _first_tick_order():
 def daily_first_tick_stream(ticks: DataFrame) -> DataFrame:
     """Stateful per (asset, UTC day): the day's first tick in its latest version."""
     return (
-        ticks.withColumn("date", utc_day("unix_ms"))
+        ticks.withColumn("date", utc_day("unix_ms")).where("date IS NOT NULL")
         .groupBy("asset", "date")
         .agg(F.min_by(F.struct("unix_ms", *COIN_VALUES), _first_tick_order()).alias("_t"))
         .select("asset", "date", "_t.unix_ms", *[finite(F.col(f"_t.{c}")).alias(c) for c in COIN_VALUES])
@@ -244,9 +244,9 @@ def stream_stock_history(
         F.max_by(F.struct(*values), F.col("fetched_at")).alias("_b")
     ).select(
         "symbol", "date",
-        *[finite(F.col(f"_b.{c}")).alias(c) for c in STOCK_VALUES],
+        *[number(F.col(f"_b.{c}")).alias(c) for c in STOCK_VALUES],
         F.col("_b.volume").alias("volume"),
-        finite(F.col("_b.change_percent")).alias("change_percent"),
+        number(F.col("_b.change_percent")).alias("change_percent"),
         F.col("_b.fetched_at").alias("fetched_at"),
     )
     path = f"{root}/history"
