@@ -14,17 +14,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import breach_fixed, round_half_even
 from tidemark.operators import rules as R
 from tidemark.operators.calendar import align_to_anchor
-from tidemark.operators.drawdown import METRICS
+from tidemark.operators.drawdown import METRICS, drawdown_curve
+from tidemark.operators.history import coin_daily
 from tidemark.operators.stablecoins import METRIC_COLUMNS
-from tidemark.plans.common import materialize
+from tidemark.plans.common import materialize, universe_list
 from tidemark.plans.drawdown import DEFAULT_ANCHOR, drawdown_summary
 from tidemark.plans.history import coin_daily_prices
 from tidemark.plans.stablecoins import stablecoin_summary_table
-from tidemark.session import run_dir
+from tidemark.session import run_dir, use_utc
 from tidemark.sources.sinks import publish_bundle
-from tidemark.tables import read_table, universe_members
+from tidemark.tables import read_table
 
 # Fixed texts of the alert message.
 ALERT_SENDER = "alerts@dashboard.invalid"
@@ -38,12 +40,10 @@ def _indexed_members(spark: SparkSession, folder: str, universe: str) -> DataFra
     """Universe members with their zero-based index in position order.
 
     A universe is a short configured list (driver-side configuration, like
-    a page's column list); its distinct (position, asset) rows are numbered
-    there.
+    a page's column list).  A member listed twice counts at its first position.
     """
-    rows = universe_members(spark, folder, universe).orderBy("position", "asset").collect()
-    indexed = [(row.asset, i) for i, row in enumerate(rows)]
-    return spark.createDataFrame(indexed, "asset string, position int")
+    members = universe_list(spark, folder, universe)
+    return spark.createDataFrame([(asset, i) for i, asset in enumerate(members)], "asset string, position int")
 
 
 def _columns_as_series(table: DataFrame, members: DataFrame, source: str, columns) -> DataFrame:
@@ -95,8 +95,13 @@ def anomaly_report(
     ``metric, threshold, current_level, description, is_anomaly``.
     """
     root = out or run_dir(spark, "anomalies")
-    series = materialize(page_series(spark, folder, anchor), f"{root}/page_series")
-    report = materialize(R.evaluate(rule_report(spark, folder, series)), f"{root}/anomaly_report")
+    return publish_report(read_table(spark, folder, "alert_rules"), page_series(spark, folder, anchor), root, as_of)
+
+
+def publish_report(rules: DataFrame, series: DataFrame, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Evaluate ``rules`` on page series, store the report, and publish its page and stamp below ``root``."""
+    series = materialize(series, f"{root}/page_series")
+    report = materialize(R.evaluate(R.bind_rules(rules, series)), f"{root}/anomaly_report")
     page = report.select(
         F.col("metric").alias("Metric"),
         F.col("threshold").alias("Threshold"),
@@ -104,10 +109,49 @@ def anomaly_report(
         F.col("description").alias("Description"),
         F.col("is_anomaly").alias("Is Anomaly"),
     )
-    publish_bundle(spark, {"report": page}, root, as_of)
+    publish_bundle(series.sparkSession, {"report": page}, root, as_of)
     return report
 
 
+def firing_runs(levels: DataFrame, rules: DataFrame) -> DataFrame:
+    """Unbroken runs of an asset's daily rows whose ``level`` is above a rule's threshold.
+
+    ``rules`` has ``metric, asset, threshold``.  Rows that fire are told apart by
+    how many rows before them did not, so all runs of all rules take one pass.  A
+    missing level or threshold doesn't fire.
+    """
+    days = levels.join(F.broadcast(rules), "asset")  # one row for each configured rule
+    rule = Window.partitionBy("metric")
+    so_far = rule.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("fires", breach_fixed("level", "threshold"))
+    days = days.withColumns({"run": F.count_if(~F.col("fires")).over(so_far), "latest": F.max("date").over(rule)})
+    return days.where("fires").groupBy("metric", "asset", "run").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("days"),
+        F.max("level").alias("peak_level"),
+        (F.max("date") == F.first("latest")).alias("ongoing"),
+    ).drop("run")
+
+
+def rule_firing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each fixed drawdown rule would have fired, over the whole price history.
+
+    A rule's coin is the one that it picks on the drawdown page.
+    """
+    use_utc(spark)
+    members = _indexed_members(spark, folder, "major")
+    page = members.select(
+        F.lit("drawdown").alias("source"), F.lit("percent_drawdown").alias("series"), "position",
+        F.col("asset").alias("label"), F.lit(None).cast("double").alias("value"),
+    )
+    rules = read_table(spark, folder, "alert_rules").where("mode = 'fixed'")
+    bound = R.bind_rules(rules, page).where("selected_label IS NOT NULL").select("metric", F.col("selected_label").alias("asset"), "threshold")
+    ticks = read_table(spark, folder, "coin_ticks").join(F.broadcast(bound.select("asset").distinct()), "asset", "left_semi")
+    curve = drawdown_curve(coin_daily(ticks).select("asset", "date", "price"))
+    return firing_runs(curve.select("asset", "date", round_half_even("drawdown", 3).alias("level")), bound)
+
+
 def rule_bindings(spark: SparkSession, folder: str, anchor: str = DEFAULT_ANCHOR) -> DataFrame:
     """Which rules find their page, series and entry (broken rules surface here)."""
     bound = rule_report(spark, folder, page_series(spark, folder, anchor))

@@ -64,7 +64,7 @@ def stock_payload_records(spark: SparkSession, folder: str) -> DataFrame:
     return P.stock_records(_stock_payloads(spark, folder)).drop("requested_at")
 
 
-def _classified_latest(payloads: DataFrame, key: str, feed: str) -> DataFrame:
+def latest_classified(payloads: DataFrame, key: str, feed: str) -> DataFrame:
     """Each key's latest request with ``_good`` and its rejection ``reason``.
 
     Checkpointed once, so the quarantine, the parse and the list of ingested
@@ -86,7 +86,7 @@ def store_coin_payloads(payloads: DataFrame, root: str) -> DataFrame:
     The others are quarantined under ``rejected`` and keep what they have.
     """
     use_utc(payloads.sparkSession)
-    latest = _classified_latest(payloads, "asset", "coin")
+    latest = latest_classified(payloads, "asset", "coin")
     good = F.col("_good")
     _quarantine(latest.where(~good), "asset", f"{root}/rejected")
     rows = P.coin_rows(P.coin_points(latest.where(good), checked=True))
@@ -100,7 +100,7 @@ def store_coin_payloads(payloads: DataFrame, root: str) -> DataFrame:
 
 def store_stock_payloads(payloads: DataFrame, root: str) -> DataFrame:
     """As ``store_coin_payloads`` for stocks, in date order with the provider's other fields."""
-    latest = _classified_latest(payloads, "symbol", "stock")
+    latest = latest_classified(payloads, "symbol", "stock")
     good = F.col("_good")
     _quarantine(latest.where(~good), "symbol", f"{root}/rejected")
     records = P.stock_records(latest.where(good), checked=True).withColumn("date", parse_day("date"))

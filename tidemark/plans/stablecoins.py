@@ -134,17 +134,15 @@ def history_page(panel: DataFrame, assets: list[str]) -> DataFrame:
     """Wide full-history page: date, then ``<asset>-<metric>`` columns in universe order."""
     aggs = [F.first(m).alias(m) for m in S.METRIC_COLUMNS]
     wide = panel.groupBy("date").pivot("asset", assets).agg(*aggs)
-    columns = [F.col("date")]
-    for a in assets:
-        for m, suffix in PAGE_SUFFIXES.items():
-            columns.append(F.col(f"`{a}_{m}`").alias(f"{a}-{suffix}"))
-    return wide.select(*columns).orderBy("date")
+    return wide.orderBy("date").toDF("date", *(f"{a}-{PAGE_SUFFIXES[m]}" for a in assets for m in S.METRIC_COLUMNS))
 
 
 def keyword_view(page: DataFrame, keyword: str) -> DataFrame:
     """Columns whose name contains ``keyword``, then ``date`` last."""
-    kept = [c for c in page.columns if keyword in c and c != "date"]
-    return page.select(*[F.col(f"`{c}`") for c in kept], F.col("date"))
+    kept = [k for k, c in enumerate(page.columns) if keyword in c and c != "date"]
+    places = page.toDF(*(f"c{k}" for k in range(len(page.columns))))  # ids can differ in case only
+    date = page.columns.index("date")
+    return places.select(*(f"c{k}" for k in [*kept, date])).toDF(*(page.columns[k] for k in kept), "date")
 
 
 def stablecoin_pages(

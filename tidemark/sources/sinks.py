@@ -30,6 +30,11 @@ def publish_page(page: DataFrame, path: str, index_label: str | None = None) ->
     if index_label is not None:
         page = page.withColumnRenamed(page.columns[0], index_label)
     exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    if len({c.lower() for c in page.columns}) < len(page.columns):  # Spark writes no such header
+        places = [f"c{k}" for k in range(len(page.columns))]
+        header = page.sparkSession.createDataFrame([tuple(page.columns)], ", ".join(f"{c} string" for c in places))
+        page = header.unionByName(page.toDF(*places).select(*(F.col(c).cast("string") for c in places)))
+        exact["header"] = False
     page.coalesce(1).write.mode("overwrite").options(**exact).csv(path)
 
 
