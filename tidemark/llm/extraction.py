@@ -9,12 +9,18 @@ neighbour of that path is judged on its own: it joins if it is at least as dense
 or if it is another section of the same text.  Headings stay with what they head,
 and short text between joined parts stays unless most of it is links.
 
-Regions that name themselves as something else (menus, forms, adverts, reader
-comments, ...) are left out wherever they stand.  Buttons, drawings and the like
-are such regions only if they have an end tag; without one, nothing tells how far
-they reach, and what follows is read as usual.  Inline tags only count as
-tags; character references are decoded; white space becomes single spaces.
-A missing or empty page has an empty text.
+Inside an ``article`` or ``main`` that holds the article, only neighbours that are
+mostly links and less dense than the threshold go.
+
+Tags for menus, footers and the like, and reader comments, are left out wherever
+they stand.  Other regions (forms, and what a class, id or role names as an
+advert, a notice, ...) are left out as long as the rest of the page outweighs them:
+a name alone doesn't remove the region that holds most of the text.  Buttons,
+drawings and the like are such regions only if they have an end tag; without one,
+nothing tells how far they reach, and what follows is read as usual.  Inline tags
+only count as tags; character references are decoded; white space becomes single
+spaces.  A missing or empty page has an empty text.  The work grows with the size
+of a page, however broken its tags are.
 """
 
 from __future__ import annotations
@@ -39,6 +45,8 @@ MARKUP = re.compile(
     r"|<[!?/][^>]*>",
     re.S | re.I,
 )
+#: The same for what follows a quotation mark that is never closed: there they have no meaning.
+UNQUOTED = re.compile(MARKUP.pattern.replace(r"(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+", "[^>]*"), MARKUP.flags)
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -50,18 +58,21 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 CLOSED = set("noscript template iframe svg select button head".split())
 #: Elements whose content is no markup; written as ``<title/>`` they have none.
 RAW = set("script style title textarea".split())
-OTHER_TAGS = set("nav footer aside form menu dialog object".split()) | CLOSED
+OTHER_TAGS = set("nav footer aside menu dialog object".split()) | CLOSED
 #: Words in class, id or role that tell what a region is.
 OTHER_WORDS = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion sidebar comment comments disqus menu nav "
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion sidebar menu nav "
     "navbar navigation breadcrumb breadcrumbs footer masthead cookie cookies consent gdpr banner notice notices alert popup modal "
     "overlay newsletter subscribe subscription signup login share sharing social related recommended widget pager pagination "
-    "toolbar complementary contentinfo search replies".split()
+    "toolbar complementary contentinfo search".split()
 )
+COMMENT_WORDS = set("comment comments disqus replies".split())
+#: How much more text a region must hold than the rest of the page to stay, by how plainly it names itself as something else.
+PLAIN, IN_PASSING = 4, 1
 #: In a name with one of these, the region only stands beside such a thing (``with-sidebar``).
 BESIDE = {"has", "with", "no", "without"}
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=\s|=|/|$)|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+HIDDEN = re.compile(r"display\s*:\s*none", re.I)
 HOME = {"article", "main"}
 HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 
@@ -73,6 +84,8 @@ class Node:
     tag: str
     parent: Node | None = None
     other: bool = False
+    outweighs: int = 0  # for regions that stay out unless they hold this much more text than the rest
+    in_home: bool = False
     holds: list[Node | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -84,18 +97,36 @@ class Node:
     loose_density: float = 0.0  # of the text that stands in no inner block
 
 
-def _is_other(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in OTHER_TAGS:
-        return True
-    if tag == "header":
-        while parent and parent.tag not in HOME:
-            parent = parent.parent
-        return parent is None
+def _role(tag: str, attributes: str, parent: Node) -> tuple[bool, int]:
+    """Whether an element is never part of the article, and else how much it must outweigh the rest to be (0: nothing)."""
+    if tag in OTHER_TAGS or (tag == "header" and not parent.in_home):
+        return True, 0
+    outweighs = PLAIN if tag == "form" else 0
     if not attributes or tag in ("html", "body"):
-        return False
-    names = [x for m in NAMES.finditer(attributes) for x in (m[1] or m[2] or m[3] or "").lower().split()]
-    words = [set(re.split(r"[^a-z]+", name)) for name in names]
-    return any(w & OTHER_WORDS and not w & BESIDE for w in words) or bool(HIDDEN.search(attributes))
+        return False, outweighs
+    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
+    for name in " ".join(found.get(x, "") for x in ("class", "id", "role")).lower().split():
+        words = set(re.split(r"[^a-z]+", name))
+        if words & BESIDE:
+            continue
+        if words & COMMENT_WORDS:
+            return True, 0
+        if name in OTHER_WORDS:
+            outweighs = PLAIN
+        elif words & OTHER_WORDS and tag not in HOME:
+            outweighs = outweighs or IN_PASSING
+    return False, PLAIN if "hidden" in found or HIDDEN.search(found.get("style", "")) else outweighs
+
+
+def _markup(page: str) -> list[re.Match]:
+    """All tags and other markup of a page, in order."""
+    found, at, end, pattern = [], 0, page.rfind(">") + 1, MARKUP
+    while m := pattern.search(page, at, end):
+        if m[6] and pattern is MARKUP:
+            pattern = UNQUOTED
+        found.append(m)
+        at = m.end()
+    return found
 
 
 def _tag(m: re.Match) -> tuple[str, bool, str]:
@@ -121,6 +152,7 @@ def parse(page: str) -> Node:
     """The page's block elements as a tree; unclosed and misplaced tags are forgiven."""
     root = here = Node("html")
     at, links = 0, 0
+    depth: dict[str, int] = {}  # open elements by name
 
     def put(text: str) -> None:
         if text:
@@ -129,7 +161,12 @@ def parse(page: str) -> Node:
             here.chars += size
             here.link_chars += size if links else 0
 
-    tags = list(MARKUP.finditer(page))
+    def leave() -> None:
+        nonlocal here
+        depth[here.tag] -= 1
+        here = here.parent
+
+    tags = _markup(page)
     with_end = _with_end(tags)
     for m in tags:
         put(html.unescape(page[at : m.start()]))
@@ -146,25 +183,33 @@ def parse(page: str) -> Node:
             here.tags += 1
             here.holds.append(" ")
         elif closing:
-            node = here
-            while node and node.tag != tag:
-                node = node.parent
-            if node and node.parent:
-                here, links = node.parent, 0
+            if depth.get(tag):
+                while here.tag != tag:
+                    leave()
+                leave()
+                links = 0
         elif tag in ("html", "body") or (tag in CLOSED and m.start() not in with_end):
             continue
         else:
             if here.tag == "p" or here.tag in ENDS.get(tag, ()):
-                here = here.parent
+                leave()
             if tag == "tr" and here.tag == "tr":
-                here = here.parent
-            node = Node(tag, here, _is_other(tag, attributes, here))
+                leave()
+            node = Node(tag, here, *_role(tag, attributes, here), here.in_home or tag in HOME)
+            depth[tag] = depth.get(tag, 0) + 1
             here.holds.append(node)
             here, links = node, 0
-    put(html.unescape(page[at:]))
+    if not tags or not _open_ended(tags[-1]):
+        put(html.unescape(page[at:].partition("<!--")[0]))
     return root
 
 
+def _open_ended(m: re.Match) -> bool:
+    """Whether this is a comment, script or the like without an end, which takes all that follows."""
+    text = m[0]
+    return (text.startswith("<!--") and not text.endswith("-->")) or bool(m[1] and not re.search(r"</\w+\s*>\Z", text))
+
+
 def _in_order(root: Node) -> list[Node]:
     """All nodes, parents before their children."""
     found = [root]
@@ -183,9 +228,22 @@ def _density(node: Node, share: float) -> float:
     return node.chars / max(node.tags, 1) * max(math.log(max(ratio, 1)) / math.log(max(base, 1.01)), 0)
 
 
+def _leave_out(nodes: list[Node]) -> None:
+    """Leave out the regions that are named as something else, unless they hold most of the text."""
+    plain = {}
+    for node in reversed(nodes):
+        inside = (x for x in node.holds if isinstance(x, Node) and not x.other)
+        plain[id(node)] = node.chars - node.link_chars + sum(plain[id(x)] for x in inside)
+    total = plain[id(nodes[0])]
+    for node in nodes:
+        held = plain[id(node)]
+        node.other |= bool(node.outweighs) and held <= node.outweighs * (total - held)
+
+
 def _weigh(root: Node) -> list[Node]:
     """Sum up every subtree, leave out other regions, and set the densities."""
     nodes = _in_order(root)
+    _leave_out(nodes)
     loose = [Node(x.tag, chars=x.chars, tags=x.tags, link_chars=x.link_chars, link_tags=x.link_tags) for x in nodes]
     for node in reversed(nodes):
         inside = [x for x in node.holds if isinstance(x, Node)]
@@ -267,6 +325,11 @@ def main_text(page: str | None) -> str:
         for node, around in zip(path, path[1:], strict=False):
             _join_neighbours(node, around, least)
         top = -1
+    on_path = {id(x) for x in path}
+    for around in path[: top + 1]:
+        for x in around.holds:
+            if isinstance(x, Node) and id(x) not in on_path and 2 * x.link_chars > x.chars and x.density < least:
+                x.other = True
     return " ".join(_text(path[top]).split())
 
 
