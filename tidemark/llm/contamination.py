@@ -58,29 +58,34 @@ def spaced_seeds(h: np.ndarray, first: np.ndarray, masks: list[str]) -> tuple[np
     return mix(out), at
 
 
-def _item_seeds(items: DataFrame) -> DataFrame:
-    """Seeds of the benchmark: ``seed, item_id, place``, and the word hashes of the item."""
+def _item_words(items: DataFrame) -> DataFrame:
+    """The word hashes of each different item, once: ``item_key, item_id, item``."""
 
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high, data, bounds in blocks(batch["text"]):
                 words = split(data, bounds, lower=True, apart=NOT_ALNUM)
                 h = hashes(words)
-                sizes = np.minimum(np.diff(words.first), LEAST_WORDS)
-                whole_item = pa.array([h[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)], pa.binary())
-                for size in np.unique(sizes[sizes > 0]):
-                    found, at = spaced_seeds(h, words.first, item_masks(int(size)))
-                    of = words.documents()[at]
-                    use = sizes[of] == size
-                    found, at, of = found[:, use], at[use], of[use]
-                    place = at - words.first[:-1][of]
-                    tiled = pa.array(np.tile(of, len(found)))
-                    ids = batch["item_id"][low:high].take(tiled)
-                    columns = [pa.array(found.ravel().view(np.int64)), ids, pa.array(np.tile(place, len(found)), pa.int32()), whole_item.take(tiled)]
-                    yield pa.RecordBatch.from_arrays(columns, ["seed", "item_id", "place", "item"])
+                whole_items = pa.array([h[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:], strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["item_id"][low:high], whole_items], ["item_id", "item"])
 
     kind = items.schema["item_id"].dataType.simpleString()
-    return items.select("item_id", "text").mapInArrow(seeds, f"seed long, item_id {kind}, place int, item binary")
+    found = items.select("item_id", "text").mapInArrow(words_of, f"item_id {kind}, item binary").where("octet_length(item) > 0")
+    return found.withColumn("item_key", F.xxhash64("item_id", "item")).dropDuplicates(["item_key"])
+
+
+def _item_seeds(words: DataFrame) -> DataFrame:
+    """Seeds of the benchmark and where they stand in their items: ``seed, item_key, place``."""
+
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, item in zip(batch["item_key"], batch["item"], strict=True):
+                h = np.frombuffer(item.as_buffer(), np.uint64)
+                found, at = spaced_seeds(h, np.array([0, len(h)]), item_masks(len(h)))
+                columns = [pa.array(found.ravel().view(np.int64)), pa.repeat(key, found.size), pa.array(np.tile(at, len(found)), pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["seed", "item_key", "place"])
+
+    return words.select("item_key", "item").mapInArrow(seeds, "seed long, item_key long, place int")
 
 
 def _marks(seeds: DataFrame) -> np.ndarray:
@@ -102,11 +107,12 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    seeds = _item_seeds(items).withColumn("item_key", F.xxhash64("item_id", "item")).checkpoint()
+    wanted = _item_words(items).checkpoint()
+    seeds = _item_seeds(wanted).checkpoint()
     marks = spark.sparkContext.broadcast(_marks(seeds))
     n_words = F.expr("octet_length(item) div 8")
-    reach = int(seeds.agg(F.max(n_words)).first()[0] or 0)
-    sizes = seeds.select(F.least(n_words, F.lit(LEAST_WORDS)).alias("n")).distinct().collect()  # LEAST_WORDS rows at most
+    reach = int(wanted.agg(F.max(n_words)).first()[0] or 0)
+    sizes = wanted.select(F.least(n_words, F.lit(LEAST_WORDS)).alias("n")).distinct().collect()  # LEAST_WORDS rows at most
     all_masks = [item_masks(r.n) for r in sizes]
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +159,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     # a short item can stand at many places of a document, whose words are sent once for all of them
     aligned = joined.groupBy(ROW_KEY, "start", "item_key").agg(F.collect_set(F.col("at") - F.col("place")).alias("shifts"))
     both = aligned.join(near.select("doc_id", ROW_KEY, "start", "around").dropDuplicates([ROW_KEY, "start"]), [ROW_KEY, "start"])
-    both = both.join(seeds.select("item_key", "item_id", "item").dropDuplicates(["item_key"]), "item_key")
+    both = both.join(wanted, "item_key")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
