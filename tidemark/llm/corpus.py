@@ -21,13 +21,23 @@ def row_key(id_column: str = "doc_id", text_column: str = "text"):
     return F.xxhash64(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is in ``kept``, one row for each key."""
-    keyed = docs.withColumn(ROW_KEY, row_key())
-    return keyed.join(kept.select(ROW_KEY), ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).drop(ROW_KEY)
+    key = free_name(docs, ROW_KEY)
+    keyed = docs.withColumn(key, row_key())
+    return keyed.join(kept.select(F.col(ROW_KEY).alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def drop_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not in ``dropped``."""
-    keyed = docs.withColumn(ROW_KEY, row_key())
-    return keyed.join(dropped.select(ROW_KEY), ROW_KEY, "left_anti").drop(ROW_KEY)
+    key = free_name(docs, ROW_KEY)
+    keyed = docs.withColumn(key, row_key())
+    return keyed.join(dropped.select(F.col(ROW_KEY).alias(key)), key, "left_anti").drop(key)

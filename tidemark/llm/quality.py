@@ -202,7 +202,8 @@ def train(docs: DataFrame) -> Model:
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a struct ``_quality`` of ``score`` (0 to 1) and ``keep``; other columns stay."""
+    """``docs`` with a struct ``_quality`` of ``score`` (0 to 1) and ``keep``, in place of a column of that name; others stay."""
+    docs = docs.drop(RESULT)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

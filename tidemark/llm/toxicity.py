@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read_corpus
+from tidemark.llm.corpus import free_name, read_corpus
 from tidemark.llm.words import NOT_LETTERS, Words, blocks, hashes, prefix_hashes, split
 
 MOST_LABELLED = 2000
@@ -231,16 +231,21 @@ def score_texts(texts: pa.Array, model: Model | None) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["score", "predicted", "spans"])
 
 
-def score_documents(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with a struct ``_toxicity`` of ``score, predicted, spans``; other columns stay."""
+def score_documents(docs: DataFrame, model: Model | None, result: str = RESULT) -> DataFrame:
+    """``docs`` with a struct of ``score, predicted, spans``.
+
+    It replaces a column of its name (``result``); other columns stay.  Missing and
+    empty texts have a score, too.
+    """
+    docs = docs.drop(result)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = score_texts(batch["text"], shared.value)
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, RESULT])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, result])
 
-    return docs.mapInArrow(score, docs.withColumn(RESULT, F.lit(None).cast(SPANS)).schema)
+    return docs.mapInArrow(score, docs.withColumn(result, F.lit(None).cast(SPANS)).schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -251,7 +256,8 @@ def held_out(doc_id: Column) -> Column:
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that aren't toxic; columns stay as they are."""
     model = train(docs, labels, ~held_out(F.col("doc_id")))
-    return score_documents(docs, model).where(f"{RESULT}.predicted = 0").drop(RESULT)
+    result = free_name(docs, RESULT)
+    return score_documents(docs, model, result).where(F.col(result)["predicted"] == 0).drop(result)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
