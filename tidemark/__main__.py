@@ -10,7 +10,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidemark.plans import anomalies, correlation, drawdown, files, history, ingest, market, quality, returns, stablecoins
+from tidemark.plans import (
+    anomalies, correlation, drawdown, files, history, ingest, market, pages, quality, returns, review, stablecoins,
+)
 from tidemark.plans.refresh import dashboard_refresh
 from tidemark.streaming import payloads as stream_payloads
 from tidemark.streaming import ticks as stream_ticks
@@ -56,6 +58,12 @@ JOBS = {
     "rule_bindings": anomalies.rule_bindings,
     "anomaly_report": anomalies.anomaly_report,
     "alert_outbox": anomalies.alert_outbox,
+    "rule_firing_history": anomalies.rule_firing_history,
+    "drawdown_page": pages.drawdown_page,
+    "correlation_pages": pages.correlation_pages,
+    "stablecoin_history_page": pages.stablecoin_history_page,
+    "copied_histories": review.copied_histories,
+    "refresh_impact": review.refresh_impact,
     "coin_tick_quarantine": quality.coin_tick_quarantine,
     "stock_bar_quarantine": quality.stock_bar_quarantine,
     "history_quality_by_asset": quality.history_quality_by_asset,
