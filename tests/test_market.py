@@ -11,6 +11,7 @@ from tidemark.plans import market, result_sql
 CASES = [
     ("coin_candles", market.coin_candles, ["asset", "period", "start_date"]),
     ("market_cap_ranking", market.market_cap_ranking, ["date", "asset"]),
+    ("market_index", market.market_index, ["date"]),
 ]
 
 

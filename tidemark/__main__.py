@@ -28,6 +28,7 @@ JOBS = {
     "daily_returns": history.daily_returns,
     "coin_candles": market.coin_candles,
     "market_cap_ranking": market.market_cap_ranking,
+    "market_index": market.market_index,
     "trailing_daily_prices": history.trailing_daily_prices,
     "series_value_at": history.series_value_at,
     "ath_drawdown": drawdown.ath_drawdown,

@@ -1,4 +1,4 @@
-"""Market jobs: price candles of every coin and the daily ranking by market cap."""
+"""Market jobs: price candles of every coin, the daily ranking by market cap, and the market as an index."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import ratio, utc_day
 from tidemark.plans.history import coin_daily_prices, current_coin_history
+from tidemark.plans.stablecoins import stablecoins
 
 
 def coin_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +59,23 @@ def market_cap_ranking(spark: SparkSession, folder: str) -> DataFrame:
         F.row_number().over(largest_first).alias("rank"),
         ratio("market_cap", F.sum("market_cap").over(by_date)).alias("share"),
     )
+
+
+def market_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole coin market without stablecoins as one index, weighted by market cap, 100 on its first day.
+
+    A day's return is the mean of its coins' returns against their previous rows,
+    each weighted by the market cap of that row.  A day without any leaves the
+    index as it was.  Days are few, so the running product is one small window.
+    """
+    stable = stablecoins(spark, folder)
+    priced = coin_daily_prices(spark, folder).where("price > 0 AND market_cap > 0").join(stable, "asset", "left_anti")
+    coin = Window.partitionBy("asset").orderBy("date")
+    rows = priced.select("date", "price", F.lag("price").over(coin).alias("before"), F.lag("market_cap").over(coin).alias("weight"))
+    weighted = {"market_return": (F.col("price") - F.col("before")) / F.col("before"), "growth": F.col("price") / F.col("before")}
+    days = rows.groupBy("date").agg(
+        F.count("before").alias("coins"), *(ratio(F.sum(x * F.col("weight")), F.sum("weight")).alias(name) for name, x in weighted.items())
+    )
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grown = F.exp(F.coalesce(F.sum(F.ln("growth")).over(so_far), F.lit(0.0)))
+    return days.select("date", "coins", "market_return", (F.lit(100.0) * grown).alias("index_value"))
