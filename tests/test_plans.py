@@ -54,3 +54,13 @@ def test_pair_ranking_is_trimmed_before_the_full_sort(spark):
     returns_, members = correlation.member_returns(spark, data_folder("sf0.001"))
     plan = _plan(correlation.correlation_long(returns_, members))
     assert "WindowGroupLimit" in plan
+
+
+def test_ticks_are_reduced_to_days_without_sorting_them(spark):
+    for job in (history.coin_daily_prices, stablecoins.stablecoin_metrics):
+        assert "SortAggregate" not in _plan(job(spark, data_folder("sf0.001")))
+
+
+def test_market_pairs_shuffle_vectors_only(spark):
+    plan = _plan(correlation.top_correlated_pairs(spark, data_folder("sf0.001")))
+    assert "hashpartitioning(date" not in plan and "hashpartitioning(asset_a#" in plan

@@ -52,16 +52,21 @@ def coin_as_of(ticks: DataFrame, as_of) -> DataFrame:
     return coin_current(ticks.where(F.col("fetched_at") <= F.lit(as_of)))
 
 
-def _tick_order(ascending_time: bool):
-    """Ordering key for one tick version: time first, then the newest version.
+def _tick_order(first: bool):
+    """Order of a day's tick versions as one number: time first, then the newest version.
 
-    ``min_by`` with the time ascending picks the day's first tick and, among
-    its versions, the latest fetched; ``max_by`` with it picks the last tick.
+    ``min_by`` with ``first`` picks the day's first tick and, among its
+    versions, the latest fetched; ``max_by`` without it picks the last tick.  A
+    number, unlike a struct, lets Spark reduce ticks in a hash table instead
+    of sorting them all.  Microseconds of any date stay below half the factor.
     """
-    fetched = F.unix_micros(F.col("fetched_at"))
-    if ascending_time:
-        return F.struct(F.col("unix_ms"), -fetched)
-    return F.struct(F.col("unix_ms"), fetched)
+    fetched = F.coalesce(F.unix_micros("fetched_at"), F.lit(0))
+    time = F.col("unix_ms").cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)")
+    return time - fetched if first else time + fetched
+
+
+def _dated(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumn("date", utc_day("unix_ms")).where("date IS NOT NULL")
 
 
 def coin_daily(ticks: DataFrame) -> DataFrame:
@@ -74,13 +79,8 @@ def coin_daily(ticks: DataFrame) -> DataFrame:
 
     Columns: asset, date, unix_ms, price, market_cap, volume.
     """
-    first = (
-        ticks.withColumn("date", utc_day("unix_ms")).where("date IS NOT NULL")
-        .groupBy("asset", "date")
-        .agg(
-            F.min_by(F.struct("unix_ms", *COIN_VALUES), _tick_order(True)).alias("_t")
-        )
-        .select("asset", "date", "_t.*")
+    first = _dated(ticks).withColumn("_order", _tick_order(True)).groupBy("asset", "date").agg(
+        F.min("unix_ms").alias("unix_ms"), *[F.min_by(c, "_order").alias(c) for c in COIN_VALUES]
     )
     return clean_values(first, COIN_VALUES)
 
@@ -91,15 +91,16 @@ def coin_day_bounds(ticks: DataFrame) -> DataFrame:
     Columns: asset, date, first (struct unix_ms, price, market_cap, volume),
     last (same struct).  Values are cleaned of NaN and infinities.
     """
-    values = F.struct("unix_ms", *[finite(c).alias(c) for c in COIN_VALUES])
-    return (
-        ticks.withColumn("date", utc_day("unix_ms")).where("date IS NOT NULL")
-        .groupBy("asset", "date")
-        .agg(
-            F.min_by(values, _tick_order(True)).alias("first"),
-            F.max_by(values, _tick_order(False)).alias("last"),
-        )
+    ordered = _dated(ticks).withColumns({"_up": _tick_order(True), "_down": _tick_order(False)})
+    bounds = ordered.groupBy("asset", "date").agg(
+        F.min("unix_ms").alias("first_unix_ms"), *[F.min_by(c, "_up").alias(f"first_{c}") for c in COIN_VALUES],
+        F.max("unix_ms").alias("last_unix_ms"), *[F.max_by(c, "_down").alias(f"last_{c}") for c in COIN_VALUES],
     )
+    ends = [
+        F.struct(F.col(f"{end}_unix_ms").alias("unix_ms"), *[finite(f"{end}_{c}").alias(c) for c in COIN_VALUES]).alias(end)
+        for end in ("first", "last")
+    ]
+    return bounds.select("asset", "date", *ends)
 
 
 def coin_latest_tick(ticks: DataFrame) -> DataFrame:

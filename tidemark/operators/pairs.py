@@ -15,15 +15,26 @@ Plan shape, for N series over D days:
   ``groupBy`` on the same pair key, so ranking and aggregation share one
   shuffle.  ``covar_pop`` and ``var_pop`` are Spark's numerically stable
   central-moment aggregates.
+
+That suits a configured universe.  For every pair of a whole market,
+``market_pair_moments`` never makes rows of pair and date before it has found
+the pair's window.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOOKBACKS = (7, 30, 90, 365)
 
+#: Calendar days in one vector of returns.
+BLOCK_DAYS = 128
+
+_PAIRS = "array<struct<x:double,y:double>>"
+
 
 def pair_join(left: DataFrame, right: DataFrame, left_keys, right_keys, ordered: bool) -> DataFrame:
     """Join two return tables on date: columns ``*left_keys, *right_keys, date, x, y``.
@@ -81,6 +92,62 @@ def latest_window_moments(paired: DataFrame, pair_keys, lookbacks=LOOKBACKS) ->
     return stats.select(*pair_keys, per_lookback).select(*pair_keys, "_m.*")
 
 
+def return_vectors(returns: DataFrame, days: int = BLOCK_DAYS) -> DataFrame:
+    """Each series as vectors of returns, one for every ``days`` calendar days that hold any.
+
+    ``returns`` has ``source, asset, date, x``, one row per series and date.
+    Gives ``asset`` and ``blocks``, an array of ``(block, x)`` with the newest
+    block first and, in ``x``, the newest day first; days without a return are
+    NULL.  A series has one row, bounded by its days.
+    """
+    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
+    placed = returns.select(
+        "source", "asset", F.floor(day / days).cast("int").alias("block"),
+        (days - 1 - F.pmod(day, F.lit(days))).alias("place"), "x",
+    )
+    listed = placed.groupBy("source", "asset", "block").agg(F.sort_array(F.collect_list(F.struct("place", "x"))).alias("r"))
+    filled = F.expr(
+        "flatten(transform(r, (e, i) -> concat("
+        "array_repeat(CAST(NULL AS double), e.place - if(i = 0, -1, r[i - 1].place) - 1), array(e.x))))"
+    )
+    vectors = listed.select("source", "asset", F.struct("block", filled.alias("x")).alias("b"))
+    blocks = F.sort_array(F.collect_list("b"), asc=False).alias("blocks")
+    return vectors.groupBy("source", "asset").agg(blocks).select("asset", "blocks")
+
+
+def market_pair_moments(returns: DataFrame, lookback: int, days: int = BLOCK_DAYS) -> DataFrame:
+    """Moments of every pair of series over its latest ``lookback`` shared dates.
+
+    ``returns`` has ``source, asset, date, x``, with assets unique.  Series are dealt into
+    tiles and meet tile by tile, as whole vectors.  A pair compares its newest
+    blocks first and goes on to older ones only while it is short of
+    ``lookback`` shared dates, so its work follows the window and not the
+    length of the history, and only vectors are shuffled.
+
+    Columns: ``asset_a, asset_b`` (a < b), ``observations, cov, var_x, var_y``.
+    Pairs without a shared date have no row.
+    """
+    vectors = return_vectors(returns, days)
+    tasks = int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = math.ceil(2 * math.sqrt(tasks))
+    tile, every = F.pmod(F.xxhash64("asset"), F.lit(width)).cast("int"), F.sequence(F.lit(0), F.lit(width - 1))
+    a = vectors.select(tile.alias("row"), F.explode(every).alias("col"), F.col("asset").alias("asset_a"), F.col("blocks").alias("ours"))
+    b = vectors.select(
+        F.explode(every).alias("row"), tile.alias("col"), F.col("asset").alias("asset_b"), F.map_from_entries("blocks").alias("theirs")
+    )
+    met = a.repartition(tasks, "row", "col").join(b.repartition(tasks, "row", "col"), ["row", "col"]).where("asset_a < asset_b")
+    shared = F.expr(
+        f"aggregate(ours, CAST(array() AS {_PAIRS}), (found, b) -> if(size(found) >= {int(lookback)}, found, concat(found, coalesce("
+        "filter(zip_with(b.x, try_element_at(theirs, b.block), (x, y) -> struct(x, y)), p -> p.x IS NOT NULL AND p.y IS NOT NULL), "
+        f"CAST(array() AS {_PAIRS})))))"
+    )
+    window = met.select("row", "col", "asset_a", "asset_b", F.inline(F.slice(shared, 1, int(lookback))).alias("x", "y"))
+    # The tile belongs to the key, so that a pair's rows are summed up where they were made.
+    return window.groupBy("row", "col", "asset_a", "asset_b").agg(
+        F.count("*").alias("observations"), F.covar_pop("x", "y").alias("cov"), F.var_pop("x").alias("var_x"), F.var_pop("y").alias("var_y")
+    ).drop("row", "col")
+
+
 def clamp_unit(c: Column) -> Column:
     """Keep a coefficient inside [-1, 1] against last-bit rounding; NULL stays NULL."""
     return F.when(c.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c)))
@@ -118,7 +185,5 @@ def rolling_pearson(paired: DataFrame, pair_keys, window: int) -> DataFrame:
 
 def mirror(stats: DataFrame, a: str, b: str) -> DataFrame:
     """Add the (b, a) row for every (a, b) row of a symmetric statistic."""
-    flipped = stats.withColumnsRenamed({a: "_tmp"}).withColumnsRenamed({b: a}).withColumnsRenamed(
-        {"_tmp": b}
-    )
-    return stats.unionByName(flipped)
+    both = F.array(F.struct(F.col(a).alias("a"), F.col(b).alias("b")), F.struct(F.col(b).alias("a"), F.col(a).alias("b")))
+    return stats.withColumn("_pair", F.explode(both)).withColumns({a: F.col("_pair.a"), b: F.col("_pair.b")}).drop("_pair")

@@ -196,11 +196,8 @@ def coin_pair_correlations(spark: SparkSession, folder: str, lookback: int = 90)
     Also returns the coins that have at least one non-NULL return.
     """
     coins = _observed(daily_returns(spark, folder)).where(F.col("source") == F.lit("coin"))
-    returns = coins.select("asset", "date", F.col("rate_of_return").alias("x"))
-    left = returns.withColumnRenamed("asset", "asset_a")
-    right = returns.withColumnRenamed("asset", "asset_b").withColumnRenamed("x", "y")
-    paired = P.pair_join(left, right, ["asset_a"], ["asset_b"], ordered=True)
-    moments = P.latest_window_moments(paired, ["asset_a", "asset_b"], [lookback])
+    returns = coins.select("source", "asset", "date", F.col("rate_of_return").alias("x"))
+    moments = P.market_pair_moments(returns, lookback)
     stats = moments.select(
         "asset_a", "asset_b",
         P.pearson(F.col("cov"), F.col("var_x"), F.col("var_y")).alias("correlation"),
