@@ -35,6 +35,7 @@ JOBS = {
     "all_time_highs": drawdown.all_time_highs,
     "drawdown_history": drawdown.drawdown_history,
     "max_drawdown": drawdown.max_drawdown,
+    "drawdown_as_published": drawdown.drawdown_as_published,
     "drawdown_breaches": drawdown.drawdown_breaches,
     "price_comparison": drawdown.price_comparison,
     "comparison_page": drawdown.comparison_page,
@@ -63,6 +64,7 @@ JOBS = {
     "drawdown_page": pages.drawdown_page,
     "correlation_pages": pages.correlation_pages,
     "stablecoin_history_page": pages.stablecoin_history_page,
+    "page_changes": pages.page_changes,
     "copied_histories": review.copied_histories,
     "refresh_impact": review.refresh_impact,
     "coin_tick_quarantine": quality.coin_tick_quarantine,

@@ -14,6 +14,9 @@ from tidemark.functions import ratio, round_half_even
 
 METRICS = ("current_price", "ath_price", "percent_drawdown")
 
+#: Time is split into blocks of 1, 2, 4, ... days, up to two to this power.
+TOP_LEVEL = 12
+
 
 def _earliest_at_max(value: str, date: str = "date"):
     """Ordering for ``min_by``: greatest ``value`` first, then earliest date; NULLs ignored."""
@@ -31,10 +34,65 @@ def current_drawdown(daily: DataFrame) -> DataFrame:
         F.max_by("price", "date").alias("current_price"),
         F.max("price").alias("ath_price"),
     )
-    return summary.withColumn(
-        "percent_drawdown",
-        round_half_even(F.lit(1.0) - ratio("current_price", "ath_price"), 3),
+    return summary.withColumn("percent_drawdown", _percent_drawdown())
+
+
+def _percent_drawdown():
+    return round_half_even(F.lit(1.0) - ratio("current_price", "ath_price"), 3)
+
+
+def _replaced_highs(versions: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Per refresh, the highest price known then that another one has replaced since.
+
+    Each version's time is cut into few aligned blocks, and each refresh looks
+    up the one block of every size that holds its date.  So the work grows with
+    versions and refreshes, not with their product.
+    """
+    day = "datediff({}, DATE'1970-01-01')"
+    spans = versions.where("known_until IS NOT NULL AND price IS NOT NULL").select(
+        "asset", "price", F.expr(day.format("known_from")).alias("lo"), F.expr(day.format("known_until")).alias("hi"),
+        F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))).alias("level"),
+    )
+    inner = spans.select(
+        "asset", "price", "level", F.expr("shiftright(lo + shiftleft(1, level) - 1, level)").alias("a"), F.expr("shiftright(hi, level)").alias("b")
+    ).where("a < b")
+    blocks = F.expr(
+        f"CASE WHEN level = {TOP_LEVEL} THEN sequence(a, b - 1) "
+        "ELSE array_compact(array(if(a % 2 != 0, a, NULL), if(b % 2 != 0, b - 1, NULL))) END"
+    )
+    highs = inner.select("asset", "level", F.explode(blocks).alias("block"), "price").groupBy("asset", "level", "block")
+    asked = refreshes.select("asset", "refresh_date", F.explode(F.sequence(F.lit(0), F.lit(TOP_LEVEL))).alias("level"))
+    asked = asked.withColumn("block", F.expr(f"shiftright({day.format('refresh_date')}, level)"))
+    met = asked.join(highs.agg(F.max("price").alias("price")), ["asset", "level", "block"])
+    return met.groupBy("asset", "refresh_date").agg(F.max("price").alias("replaced_high"))
+
+
+def drawdown_as_known(versions: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """Each coin's drawdown as it stood at every refresh, beside today's figure for the same day.
+
+    ``versions`` come from ``history.day_versions``; ``refreshes`` has distinct
+    ``asset, refresh_date`` and holds the date of every fetch.  Columns: asset,
+    refresh_date, last_day, current_price, ath_price, percent_drawdown,
+    revised_drawdown.  A refresh before the first dated tick has NULLs.
+    """
+    current = F.col("known_until").isNull()
+    news = versions.groupBy("asset", F.col("known_from").alias("refresh_date")).agg(
+        F.max("date").alias("_day"), F.max(F.when(current, F.col("price"))).alias("_high")
+    )
+    upto = Window.partitionBy("asset").orderBy("refresh_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state = refreshes.join(news, ["asset", "refresh_date"], "left").select(
+        "asset", "refresh_date", F.max("_day").over(upto).alias("last_day"), F.max("_high").over(upto).alias("lasting_high")
+    )
+    state = state.join(_replaced_highs(versions, refreshes), ["asset", "refresh_date"], "left")
+    then = versions.select(F.col("asset").alias("_asset"), "date", F.col("price").alias("current_price"), "known_from", "known_until")
+    known = (F.col("known_from") <= F.col("refresh_date")) & (current | (F.col("refresh_date") < F.col("known_until")))
+    priced = state.join(then, (F.col("asset") == F.col("_asset")) & (F.col("last_day") == F.col("date")) & known, "left")
+    priced = priced.withColumn("ath_price", F.greatest("lasting_high", "replaced_high"))
+    today = drawdown_curve(versions.where(current).select("asset", "date", "price")).select(
+        "asset", F.col("date").alias("last_day"), round_half_even("drawdown", 3).alias("revised_drawdown")
     )
+    told = priced.select("asset", "refresh_date", "last_day", "current_price", "ath_price", _percent_drawdown().alias("percent_drawdown"))
+    return told.join(today, ["asset", "last_day"], "left").select(*told.columns, "revised_drawdown")
 
 
 def all_time_highs(daily: DataFrame) -> DataFrame:

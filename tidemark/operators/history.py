@@ -103,6 +103,21 @@ def coin_day_bounds(ticks: DataFrame) -> DataFrame:
     return bounds.select("asset", "date", *ends)
 
 
+def day_versions(ticks: DataFrame) -> DataFrame:
+    """What was known, at each time, to be the price of a coin's day (its first tick).
+
+    A tick or revision stored later replaces the price from the date of its
+    fetch on.  Columns: asset, date, price, known_from, known_until (the date of
+    the next version; NULL for the current one).  Dates are UTC dates, so the
+    session zone must be UTC.
+    """
+    stored = _dated(ticks).withColumns({"_order": _tick_order(True), "known_from": F.to_date("fetched_at")})
+    stored = stored.groupBy("asset", "date", "known_from").agg(F.min("_order").alias("_order"), F.min_by("price", "_order").alias("price"))
+    by_fetch = Window.partitionBy("asset", "date").orderBy("known_from")
+    valid = stored.withColumn("_first", F.min("_order").over(by_fetch)).where("_order = _first")
+    return valid.select("asset", "date", finite("price").alias("price"), "known_from", F.lead("known_from").over(by_fetch).alias("known_until"))
+
+
 def coin_latest_tick(ticks: DataFrame) -> DataFrame:
     """Each asset's tick with the greatest unix_ms, latest version, NULLs kept.
 

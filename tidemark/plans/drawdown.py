@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import drawdown as D
 from tidemark.operators.calendar import align_to_anchor
+from tidemark.operators.history import day_versions
 from tidemark.plans.common import materialize, universe_list
-from tidemark.plans.history import coin_daily_prices
-from tidemark.session import run_dir
+from tidemark.plans.history import coin_daily_prices, coin_ticks
+from tidemark.session import run_dir, use_utc
 from tidemark.sources.sinks import publish_bundle
 
 DEFAULT_ANCHOR = "aurelix"
@@ -57,6 +58,19 @@ def drawdown_history(spark: SparkSession, folder: str) -> DataFrame:
     return D.drawdown_curve(daily).select("asset", "date", "price", "running_high", "drawdown")
 
 
+def drawdown_as_published(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past refresh of each coin's drawdown, from the data stored by then, beside today's figure.
+
+    Shows how far late and revised ticks misled.  The ticks are reduced once to
+    the versions of each day's price, which are stored and serve all steps.
+    """
+    use_utc(spark)
+    ticks = coin_ticks(spark, folder)
+    versions = materialize(day_versions(ticks), f"{run_dir(spark, 'drawdown_as_published')}/day_versions")
+    refreshes = ticks.select("asset", F.to_date("fetched_at").alias("refresh_date")).distinct()
+    return D.drawdown_as_known(versions, refreshes)
+
+
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each coin's worst peak-to-trough fall with its peak and trough dates."""
     daily = coin_daily_prices(spark, folder).select("asset", "date", "price")
