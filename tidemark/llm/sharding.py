@@ -27,9 +27,9 @@ NODES = 64
 
 
 def ring(spark: SparkSession, shards: int, nodes: int = NODES) -> list[tuple[int, int]]:
-    """The virtual nodes as (section, shard), clockwise."""
+    """The virtual nodes as (section, shard), clockwise; a shard's nodes are the same whatever the number of shards."""
     made = spark.range(shards * nodes).select(
-        F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(SECTIONS)).alias("section"), (F.col("id") % shards).alias("shard")
+        F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(SECTIONS)).alias("section"), F.expr(f"id div {nodes}").alias("shard")
     )
     return sorted((r["section"], r["shard"]) for r in made.collect())
 
