@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from tidemark.operators import pairs
 from tidemark.operators.pairs import market_pair_moments
 
 START = dt.date(1969, 6, 1)
@@ -50,3 +51,17 @@ def test_every_pair_uses_its_latest_shared_days(spark, block):
 
 def test_no_returns_give_no_pairs(spark):
     assert market_pair_moments(spark.createDataFrame([], SCHEMA), 30).count() == 0
+
+
+def test_groups_of_series_meet_and_weak_pairs_stay_behind(spark, monkeypatch):
+    """Series dealt into many groups give each pair once; only pairs that reach both limits are handed on."""
+    monkeypatch.setattr(pairs, "GROUP_SERIES", 7)
+    rng = np.random.default_rng(5)
+    market = rng.normal(0, 0.05, 60)
+    series = {f"s{n:02d}": market * (n % 3) + rng.normal(0, 0.03, 60) for n in range(40)}
+    rows = [("coin", name, START + dt.timedelta(days=d), float(x)) for name, xs in series.items() for d, x in enumerate(xs[: 20 + len(xs) * (name != "s07")])]
+    found = market_pair_moments(spark.createDataFrame(rows, SCHEMA), 50, least_observations=30, least_correlation=0.8).collect()
+    names = [name for name in series if name != "s07"]
+    want = {(a, b) for a in names for b in names if a < b and np.corrcoef(series[a][-50:], series[b][-50:])[0, 1] >= 0.8}
+    assert want and len(found) == len(want)
+    assert {(r.asset_a, r.asset_b) for r in found} == want

@@ -17,23 +17,30 @@ Plan shape, for N series over D days:
   central-moment aggregates.
 
 That suits a configured universe.  For every pair of a whole market,
-``market_pair_moments`` never makes rows of pair and date before it has found
-the pair's window.
+``market_pair_moments`` compares matrices of days and series and never makes rows of
+pair and date.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOOKBACKS = (7, 30, 90, 365)
 
-#: Calendar days in one vector of returns.
-BLOCK_DAYS = 128
+#: Days of a series that are compared first.
+FIRST_DAYS = 128
 
-_PAIRS = "array<struct<x:double,y:double>>"
+#: Series in one of the groups that meet in a task, at most.
+GROUP_SERIES = 2000
+
+#: Pairs that a task hands on at a time.
+ROWS_AT_ONCE = 1 << 16
 
 
 def pair_join(left: DataFrame, right: DataFrame, left_keys, right_keys, ordered: bool) -> DataFrame:
@@ -92,60 +99,108 @@ def latest_window_moments(paired: DataFrame, pair_keys, lookbacks=LOOKBACKS) ->
     return stats.select(*pair_keys, per_lookback).select(*pair_keys, "_m.*")
 
 
-def return_vectors(returns: DataFrame, days: int = BLOCK_DAYS) -> DataFrame:
-    """Each series as vectors of returns, one for every ``days`` calendar days that hold any.
+def return_series(returns: DataFrame) -> DataFrame:
+    """Each series in one row: ``asset``, its ``days``, newest first, and their returns ``x``."""
+    day = F.datediff("date", F.lit("1970-01-01").cast("date")).alias("day")
+    points = F.sort_array(F.collect_list(F.struct(day, "x")), asc=False).alias("r")
+    listed = returns.where("x IS NOT NULL").groupBy("source", "asset").agg(points)
+    return listed.select("asset", F.col("r.day").alias("days"), F.col("r.x").alias("x"))
+
 
-    ``returns`` has ``source, asset, date, x``, one row per series and date.
-    Gives ``asset`` and ``blocks``, an array of ``(block, x)`` with the newest
-    block first and, in ``x``, the newest day first; days without a return are
-    NULL.  A series has one row, bounded by its days.
+def _window_moments(x: np.ndarray, there: np.ndarray, one: int, others: np.ndarray, lookback: int, days: int):
+    """Moments of series ``one`` with each of ``others`` over their latest shared days.
+
+    ``x`` and ``there`` have a row for each day, newest first, and a column for
+    each series.  Yields ``others, observations, cov, var_one, var_other`` of
+    the pairs whose window lies in the newest days of ``one``, then goes on with
+    twice as many days for the rest.
     """
-    day = F.datediff("date", F.lit("1970-01-01").cast("date"))
-    placed = returns.select(
-        "source", "asset", F.floor(day / days).cast("int").alias("block"),
-        (days - 1 - F.pmod(day, F.lit(days))).alias("place"), "x",
-    )
-    listed = placed.groupBy("source", "asset", "block").agg(F.sort_array(F.collect_list(F.struct("place", "x"))).alias("r"))
-    filled = F.expr(
-        "flatten(transform(r, (e, i) -> concat("
-        "array_repeat(CAST(NULL AS double), e.place - if(i = 0, -1, r[i - 1].place) - 1), array(e.x))))"
-    )
-    vectors = listed.select("source", "asset", F.struct("block", filled.alias("x")).alias("b"))
-    blocks = F.sort_array(F.collect_list("b"), asc=False).alias("blocks")
-    return vectors.groupBy("source", "asset").agg(blocks).select("asset", "blocks")
+    own = np.flatnonzero(there[:, one])
+    while len(others):
+        at = own[:days]
+        both = there[at][:, others]
+        seen = np.cumsum(both, axis=0, dtype=np.int32)
+        done = (seen[-1] >= lookback) | (days >= len(own))
+        now, window = others[done], both[:, done] & (seen[:, done] <= lookback)
+        n, newest = window.sum(axis=0), window.argmax(axis=0)
+        # Differences from a value of the window itself: exact for constant returns, and never far from the mean.
+        ours, theirs = x[at, one], x[at][:, now]
+        ours = np.where(window, ours[:, None] - ours[newest], 0.0)
+        theirs = np.where(window, theirs - theirs[newest, np.arange(len(now))], 0.0)
+        size = np.maximum(n, 1)
+        mean_one, mean_other = ours.sum(axis=0) / size, theirs.sum(axis=0) / size
+        cov, var_one, var_other = (
+            np.einsum("ij,ij->j", a, b) / size - m for a, b, m in (
+                (ours, theirs, mean_one * mean_other), (ours, ours, mean_one**2), (theirs, theirs, mean_other**2))
+        )
+        yield now, n, cov, np.maximum(var_one, 0.0), np.maximum(var_other, 0.0)
+        others, days = others[~done], 2 * days
 
 
-def market_pair_moments(returns: DataFrame, lookback: int, days: int = BLOCK_DAYS) -> DataFrame:
+def market_pair_moments(
+    returns: DataFrame, lookback: int, days: int = FIRST_DAYS, least_observations: int = 1, least_correlation: float | None = None
+) -> DataFrame:
     """Moments of every pair of series over its latest ``lookback`` shared dates.
 
-    ``returns`` has ``source, asset, date, x``, with assets unique.  Series are dealt into
-    tiles and meet tile by tile, as whole vectors.  A pair compares its newest
-    blocks first and goes on to older ones only while it is short of
-    ``lookback`` shared dates, so its work follows the window and not the
-    length of the history, and only vectors are shuffled.
+    ``returns`` has ``source, asset, date, x``, with assets unique.  Series are
+    dealt into groups, and every two groups meet in one task as matrices of
+    days and series.  A pair compares its newest ``days`` first and goes on to
+    older ones only while it is short of ``lookback`` shared dates, so its work
+    follows the window and not the length of the history.  A group has at most
+    about ``GROUP_SERIES`` series, which bounds a task's memory, and each series
+    is sent once for every group.
 
     Columns: ``asset_a, asset_b`` (a < b), ``observations, cov, var_x, var_y``.
-    Pairs without a shared date have no row.
+    Pairs with fewer shared dates than ``least_observations`` have no row, nor
+    have those clearly below ``least_correlation``; pairs within rounding of it
+    stay, for the caller to judge.
     """
-    vectors = return_vectors(returns, days)
-    tasks = int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    width = math.ceil(2 * math.sqrt(tasks))
-    tile, every = F.pmod(F.xxhash64("asset"), F.lit(width)).cast("int"), F.sequence(F.lit(0), F.lit(width - 1))
-    a = vectors.select(tile.alias("row"), F.explode(every).alias("col"), F.col("asset").alias("asset_a"), F.col("blocks").alias("ours"))
-    b = vectors.select(
-        F.explode(every).alias("row"), tile.alias("col"), F.col("asset").alias("asset_b"), F.map_from_entries("blocks").alias("theirs")
-    )
-    met = a.repartition(tasks, "row", "col").join(b.repartition(tasks, "row", "col"), ["row", "col"]).where("asset_a < asset_b")
-    shared = F.expr(
-        f"aggregate(ours, CAST(array() AS {_PAIRS}), (found, b) -> if(size(found) >= {int(lookback)}, found, concat(found, coalesce("
-        "filter(zip_with(b.x, try_element_at(theirs, b.block), (x, y) -> struct(x, y)), p -> p.x IS NOT NULL AND p.y IS NOT NULL), "
-        f"CAST(array() AS {_PAIRS})))))"
+    spark = returns.sparkSession
+    n_series = returns.select("asset").distinct().count()
+    enough = min(math.ceil(4 * math.sqrt(spark.sparkContext.defaultParallelism)), math.ceil(n_series / 32))
+    width = max(2, enough, math.ceil(n_series / GROUP_SERIES))
+    least = max(int(least_observations), 1)
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by("asset").combine_chunks()
+        names, group = table["asset"].combine_chunks(), table["group"].to_numpy()
+        listed = table["days"].combine_chunks()
+        dates, place = np.unique(-listed.flatten().to_numpy(), return_inverse=True)
+        series = np.repeat(np.arange(len(names)), listed.value_lengths().to_numpy())
+        x, there = np.zeros((len(dates), len(names))), np.zeros((len(dates), len(names)), bool)
+        x[place, series], there[place, series] = table["x"].combine_chunks().flatten().to_numpy(), True
+        low, high = table["row"][0].as_py(), table["col"][0].as_py()
+        found, rows = [], 0
+        for one in np.flatnonzero(group == low):
+            others = np.arange(one + 1, len(names)) if low == high else np.flatnonzero(group == high)
+            for other, n, cov, var_one, var_other in _window_moments(x, there, one, others, lookback, days):
+                keep = n >= least
+                if least_correlation is not None:
+                    keep &= ~(cov < (least_correlation - 1e-9) * np.sqrt(var_one * var_other))
+                first = one < other
+                columns = (
+                    np.minimum(one, other), np.maximum(one, other), n, cov,
+                    np.where(first, var_one, var_other), np.where(first, var_other, var_one),
+                )
+                found.append([c[keep] for c in columns])
+                rows += int(keep.sum())
+            if rows >= ROWS_AT_ONCE:
+                yield pairs(names, found)
+                found, rows = [], 0
+        if rows:
+            yield pairs(names, found)
+
+    def pairs(names: pa.Array, found: list[list[np.ndarray]]) -> pa.RecordBatch:
+        a, b, *moments = (np.concatenate(c) for c in zip(*found, strict=True))
+        return pa.RecordBatch.from_arrays([names.take(pa.array(a)), names.take(pa.array(b)), *map(pa.array, moments)], columns_out)
+
+    columns_out = ["asset_a", "asset_b", "observations", "cov", "var_x", "var_y"]
+    group, other = F.pmod(F.xxhash64("asset"), F.lit(width)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
+    dealt = return_series(returns).select("asset", "days", "x", group.alias("group"), other.alias("other"))
+    tiles = dealt.select("asset", "days", "x", "group", F.least("group", "other").alias("row"), F.greatest("group", "other").alias("col"))
+    return tiles.repartition(width * (width + 1) // 2, "row", "col").groupBy("row", "col").applyInArrow(
+        meet, "asset_a string, asset_b string, observations long, cov double, var_x double, var_y double"
     )
-    window = met.select("row", "col", "asset_a", "asset_b", F.inline(F.slice(shared, 1, int(lookback))).alias("x", "y"))
-    # The tile belongs to the key, so that a pair's rows are summed up where they were made.
-    return window.groupBy("row", "col", "asset_a", "asset_b").agg(
-        F.count("*").alias("observations"), F.covar_pop("x", "y").alias("cov"), F.var_pop("x").alias("var_x"), F.var_pop("y").alias("var_y")
-    ).drop("row", "col")
 
 
 def clamp_unit(c: Column) -> Column:

@@ -190,19 +190,28 @@ def rolling_anchor_correlation(
     return P.rolling_pearson(paired, ["asset"], window)
 
 
-def coin_pair_correlations(spark: SparkSession, folder: str, lookback: int = 90):
-    """Correlation and observations of every unordered coin pair (a < b) at one lookback.
+def coin_pair_correlations(
+    spark: SparkSession, folder: str, lookback: int = 90, min_observations: int = 1, min_correlation: float | None = None
+):
+    """Correlation and observations of the unordered coin pairs (a < b) at one lookback.
 
-    Also returns the coins that have at least one non-NULL return.
+    Pairs below the two limits are left out.  Also returns the coins that have
+    at least one non-NULL return.  The returns are stored once for both.
     """
     coins = _observed(daily_returns(spark, folder)).where(F.col("source") == F.lit("coin"))
-    returns = coins.select("source", "asset", "date", F.col("rate_of_return").alias("x"))
-    moments = P.market_pair_moments(returns, lookback)
+    returns = materialize(
+        coins.select("source", "asset", "date", F.col("rate_of_return").alias("x")), run_dir(spark, "coin_returns")
+    )
+    moments = P.market_pair_moments(
+        returns, lookback, least_observations=min_observations, least_correlation=min_correlation
+    )
     stats = moments.select(
         "asset_a", "asset_b",
         P.pearson(F.col("cov"), F.col("var_x"), F.col("var_y")).alias("correlation"),
         "observations",
     )
+    if min_correlation is not None:
+        stats = stats.where(F.col("correlation") >= F.lit(min_correlation))
     return stats, returns.select("asset").distinct()
 
 
@@ -212,10 +221,8 @@ def top_correlated_pairs(
     """For every coin, the partners with the highest correlation (ties: partner id)."""
     from pyspark.sql import Window
 
-    stats, _ = coin_pair_correlations(spark, folder, lookback)
-    candidates = P.mirror(stats, "asset_a", "asset_b").where(
-        (F.col("observations") >= F.lit(min_observations)) & F.col("correlation").isNotNull()
-    )
+    stats, _ = coin_pair_correlations(spark, folder, lookback, min_observations)
+    candidates = P.mirror(stats.where(F.col("correlation").isNotNull()), "asset_a", "asset_b")
     w = Window.partitionBy("asset_a").orderBy(F.col("correlation").desc(), F.col("asset_b").asc())
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(top))
     return ranked.select(
@@ -232,11 +239,8 @@ def correlated_asset_groups(
     min_observations: int = 30,
 ) -> DataFrame:
     """Clusters of coins linked by strong return correlation (connected components)."""
-    stats, coins = coin_pair_correlations(spark, folder, lookback)
-    edges = stats.where(
-        (F.col("correlation") >= F.lit(min_correlation))
-        & (F.col("observations") >= F.lit(min_observations))
-    ).select(F.col("asset_a").alias("src"), F.col("asset_b").alias("dst"))
+    stats, coins = coin_pair_correlations(spark, folder, lookback, min_observations, min_correlation)
+    edges = stats.select(F.col("asset_a").alias("src"), F.col("asset_b").alias("dst"))
     labels = connected_components(coins.select(F.col("asset").alias("id")), edges)
     sizes = labels.groupBy("component").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "component").select(
