@@ -40,6 +40,7 @@ from tidemark.session import shared_dir
 
 COUNTERS = 1 << 25
 RANGES = 64
+SLICE_BYTES = 1 << 20  # of text at a time; its words and shingles take some twenty times as much memory
 ORDERS = 3
 FEW_NODES = 1 << 18
 TOKEN_BITS = 48
@@ -61,7 +62,7 @@ def shingle_sets(texts: pa.Array, k: int) -> Iterator[tuple[int, int, Sets]]:
     Words are lower-cased (A-Z).  A text with fewer than ``k`` words has one
     shingle, its words; one without words has none.
     """
-    for low, high, data, bounds in blocks(texts):
+    for low, high, data, bounds in blocks(texts, SLICE_BYTES):
         for part in range(0, high - low, 1 << 16):
             cut = bounds[part : part + (1 << 16) + 1]
             words = split(data[cut[0] : cut[-1]], cut - cut[0], lower=True)

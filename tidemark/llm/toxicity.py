@@ -33,6 +33,7 @@ TABLE = 1 << 18
 LIFT = 12.0
 LEAST_SEEN = 4
 ROUNDS = 60
+WORDS_AT_ONCE = 1 << 15
 THRESHOLD = 0.7
 RESULT = "_toxicity"
 SPANS = "struct<score: double, predicted: int, spans: array<struct<start: int, end: int>>>"
@@ -202,7 +203,8 @@ def _spans(words: Words, tagged: np.ndarray) -> pa.Array:
         of = words.documents()[at]
         new = np.append(True, (np.diff(at) > 1) | (np.diff(of) > 0))
         heads, tails = at[new], at[np.append(new[1:], True)]
-        characters = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
+        characters = np.zeros(len(words.data) + 1, np.int32)
+        np.cumsum((words.data & 0xC0) != 0x80, out=characters[1:])
         begin = characters[words.bounds[of[new]]]
         low, high = characters[words.starts[heads]] - begin, characters[words.ends[tails]] - begin
         counts = np.bincount(of[new], minlength=len(counts))
@@ -220,8 +222,10 @@ def score_texts(texts: pa.Array, model: Model | None) -> pa.StructArray:
             spans.append(_spans(words, np.zeros(len(words.starts), bool)))
             continue
         alone = np.full(len(words.starts), model.bias)
-        for row in _features(words):
-            alone += model.weights[row]
+        for n in range(0, len(alone), WORDS_AT_ONCE):  # the features of all words would take many times the text's memory
+            now = slice(n, n + WORDS_AT_ONCE)
+            for row in _features(words._replace(starts=words.starts[now], ends=words.ends[now])):
+                alone[now] += model.weights[row]
         chance = marginals(alone, words.first, model.steps)[0]
         scores.append(1 / (1 + np.exp(-np.clip(_sums(chance, words.first) @ model.document, -30, 30))))
         spans.append(_spans(words, chance >= 0.5))
